@@ -14,7 +14,7 @@ from dailyseries import schemas
 from dailyseries.functions.dates import period_key
 from dailyseries.functions.text import render_breakdown
 from dailyseries.operators import cleaning, consolidate, nested, ordering, rollups, study
-from dailyseries.plans.reference_sql import with_feeds
+from dailyseries.plans.reference_sql import correlation_sql, with_feeds
 from dailyseries.sources import tables
 from dailyseries.sources.collections import Store, overwrite_collection, read_collection, run_store
 
@@ -202,3 +202,5 @@ SELECT unit_code, 'day' AS grain, strftime(day, '%Y-%m-%d') AS period, m.measure
 UNION ALL
 SELECT unit_code, 'month', month, m.measure, m.value FROM monthly,
   LATERAL (VALUES ('new_cases', new_cases), ('new_deaths', new_deaths), ('total_doses', total_doses)) m(measure, value)""")
+CORRELATION_STUDY_SQL = with_feeds(correlation_sql("unit_code", "monthly", "monthly_entries", START_MONTH)
+                                   .replace("\n, cum AS", "WITH cum AS", 1))

@@ -9,6 +9,7 @@ after them.
 from __future__ import annotations
 
 from dailyseries.functions.dates import LONG_MONTHS, SHORT_MONTHS
+from dailyseries.operators import study
 
 
 def _month_case(token: str, names: list[str]) -> str:
@@ -99,3 +100,38 @@ def with_feeds(query: str) -> str:
     if query.upper().startswith("WITH "):
         return f"WITH {FEED_CTES.strip()},\n{query[5:]}"
     return f"WITH {FEED_CTES.strip()}\n{query}"
+
+
+def correlation_sql(key: str, monthly: str, types: str, start: str = "2020-12") -> str:
+    """CTEs and SELECT of the correlation study per ``key`` over a monthly CTE and its per-type CTE."""
+    specs = [("all", None, "new_cases", "new_deaths")]
+    specs += [("since", None, x, y) for x, y in study.SINCE_PAIRS]
+    specs += [("type", t, x, y) for t in study.STUDY_TYPES for x, y in study.TYPE_PAIRS]
+    spec_rows = ", ".join(
+        f"('{s}', {'NULL' if t is None else repr(t)}, '{x}', '{y}')" for s, t, x, y in specs)
+    since = " UNION ALL ".join(
+        f"SELECT {key}, 'since', NULL, '{x}', '{y}', {x}::DOUBLE, {y}::DOUBLE FROM cum" for x, y in study.SINCE_PAIRS)
+    return f"""
+, cum AS (SELECT *, sum(total_doses) OVER w AS cum_doses, sum(new_cases) OVER w AS cum_cases,
+                 sum(new_deaths) OVER w AS cum_deaths FROM {monthly} WHERE month >= '{start}'
+          WINDOW w AS (PARTITION BY {key} ORDER BY month)),
+typed AS (SELECT t.{key}, t.dose_type, sum(t.doses) OVER (PARTITION BY t.{key}, t.dose_type ORDER BY t.month) AS cum_type_doses,
+                 t.month FROM {types} t WHERE t.month >= '{start}'),
+typed2 AS (SELECT typed.*, m.new_cases, m.new_deaths FROM typed JOIN {monthly} m ON m.{key} = typed.{key} AND m.month = typed.month
+           WHERE typed.dose_type IN ('1º DOSE', '2º DOSE', '1º DOSE ADICIONAL')),
+obs AS (
+  SELECT {key}, 'all' AS scope, NULL::VARCHAR AS dose_type, 'new_cases' AS x, 'new_deaths' AS y,
+         new_cases::DOUBLE AS xv, new_deaths::DOUBLE AS yv FROM {monthly}
+  UNION ALL {since}
+  UNION ALL SELECT {key}, 'type', dose_type, 'cum_type_doses', 'new_cases', cum_type_doses::DOUBLE, new_cases::DOUBLE FROM typed2
+  UNION ALL SELECT {key}, 'type', dose_type, 'cum_type_doses', 'new_deaths', cum_type_doses::DOUBLE, new_deaths::DOUBLE FROM typed2),
+specs AS (SELECT * FROM (VALUES {spec_rows}) v(scope, dose_type, x, y)),
+keys AS (SELECT DISTINCT {key} FROM {monthly}),
+stats AS (SELECT {key}, scope, dose_type, x, y, regr_count(yv, xv) AS n,
+                 regr_sxy(yv, xv) / NULLIF(sqrt(regr_sxx(yv, xv) * regr_syy(yv, xv)), 0) AS r
+          FROM obs GROUP BY ALL)
+SELECT k.{key}, s.scope, s.dose_type, s.x, s.y, COALESCE(st.n, 0)::BIGINT AS n, st.r
+FROM keys k CROSS JOIN specs s LEFT JOIN stats st ON st.{key} = k.{key} AND st.scope = s.scope
+  AND st.dose_type IS NOT DISTINCT FROM s.dose_type AND st.x = s.x AND st.y = s.y"""
+
+

@@ -16,7 +16,8 @@ from dailyseries.operators.cleaning import placed
 from dailyseries.operators.consolidate import case_days
 from dailyseries.schemas import CANONICAL_DOSE_LABELS
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 def _first_reason(*checks: tuple[str, Column]) -> Column:
@@ -91,8 +92,8 @@ def dose_coverage(cases: DataFrame, doses: DataFrame) -> DataFrame:
         F.count(F.when(has_case & ~has_dose, 1)).alias("days_without_doses"),
         F.count(F.when(has_dose, 1)).alias("dose_days"),
         F.count(F.when(has_dose & ~has_case, 1)).alias("dose_days_without_cases"),
-        F.coalesce(F.sum("doses"), _ZERO).alias("doses_all"),
-        F.coalesce(F.sum(F.when(has_case, F.col("doses"))), _ZERO).alias("doses_kept"))
+        F.coalesce(F.sum("doses"), _zero()).alias("doses_all"),
+        F.coalesce(F.sum(F.when(has_case, F.col("doses"))), _zero()).alias("doses_kept"))
 
 
 def feed_unit_codes(case_raw: DataFrame, dose_raw: DataFrame) -> DataFrame:
@@ -162,8 +163,8 @@ def feed_file_reconciliation(files: DataFrame, case_raw: DataFrame, dose_raw: Da
     stats = _file_lines(case_raw, "casos").unionByName(_file_lines(dose_raw, "doses"))
     listed = (files.select("file_id", "kind")
               .join(stats, (files["file_id"] == stats["file_id"]) & (files["kind"] == stats["feed_kind"]), "left")
-              .select(files["file_id"], "kind", F.coalesce("lines", _ZERO).alias("lines"),
-                      F.coalesce("copies", _ZERO).alias("copies"), "max_line"))
+              .select(files["file_id"], "kind", F.coalesce("lines", _zero()).alias("lines"),
+                      F.coalesce("copies", _zero()).alias("copies"), "max_line"))
     unlisted_rows = (case_raw.select("file_id", "line_no").unionByName(dose_raw.select("file_id", "line_no"))
                      .join(files.select("file_id"), ["file_id"], "left_anti"))
     unlisted = _file_lines(unlisted_rows, "").select(

@@ -211,12 +211,15 @@ WITH r AS (SELECT run_id, channel, CAST(run_at - INTERVAL 16 HOUR AS DATE) AS sn
 n AS (SELECT *, strftime(snapshot_day, '%Y/%m/%Y%m%d') || '_doses_' || channel || '.csv' AS file_name FROM r)
 SELECT n.run_id, n.channel, n.snapshot_day, n.file_name, 'https://feeds.example.org/uploads/' || n.file_name AS uri,
        f.file_id
-FROM n LEFT JOIN (SELECT file_name, file_id FROM feed_files WHERE kind = 'doses') f ON f.file_name = n.file_name"""
+FROM n LEFT JOIN (SELECT file_name, arg_max(file_id, (received_at, file_id)) AS file_id FROM feed_files
+                  WHERE kind = 'doses' GROUP BY file_name) f ON f.file_name = n.file_name"""
 
 RUN_SNAPSHOT_ROWS_SQL = with_feeds(f"""
 , r AS (SELECT run_id, CAST(run_at - INTERVAL 16 HOUR AS DATE) AS snapshot_day, channel FROM feed_runs),
-rf AS (SELECT r.run_id, r.snapshot_day, f.file_id FROM r JOIN feed_files f ON f.kind = 'doses'
-       AND f.file_name = strftime(r.snapshot_day, '%Y/%m/%Y%m%d') || '_doses_' || r.channel || '.csv'),
+ff AS (SELECT file_name, arg_max(file_id, (received_at, file_id)) AS file_id FROM feed_files
+       WHERE kind = 'doses' GROUP BY file_name),
+rf AS (SELECT r.run_id, r.snapshot_day, f.file_id FROM r JOIN ff f
+       ON f.file_name = strftime(r.snapshot_day, '%Y/%m/%Y%m%d') || '_doses_' || r.channel || '.csv'),
 dl AS (SELECT file_id, line_no, max(CASE WHEN _q IS NOT NULL AND ({DOSE_DAY_SQL}) IS NOT NULL THEN _q END) AS d
        FROM doses_src GROUP BY file_id, line_no),
 pf AS (SELECT file_id, count(*) AS lines, count(d) AS valid_lines, COALESCE(sum(d), 0)::BIGINT AS doses FROM dl GROUP BY file_id)

@@ -1,10 +1,10 @@
 """Consolidation of cleaned case and dose rows into one row per series and day.
 
-Both sides are aggregated to one row per ``(series keys, day)`` before they
-meet, so the join is one-to-one and both inputs arrive hash-partitioned on the
-same keys: the sort-merge join needs no further exchange, and AQE may still
-turn it into a broadcast when one side turns out small. The dose list is built
-in the same aggregation as the day's total.
+The consolidation is a single aggregation per ``(series keys, day)`` over
+both feeds together; the dose list is built in the same aggregation as the
+day's total. The reference-style building blocks (one-to-many alignment,
+attaching totals and lists by left joins) are kept for callers that need
+them on other tables.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from dailyseries.operators.cleaning import placed
 from dailyseries.operators.nested import placeholder_breakdown, sorted_entries
-from dailyseries.schemas import NO_DOSES_TYPE
+from dailyseries.functions.text import breakdown_entry
+from dailyseries.schemas import BREAKDOWN, NO_DOSES_TYPE
 
 CASE_MEASURES = ("total_cases", "new_cases", "new_deaths")
+CASE_VALUE_TYPE = "struct<total_cases:bigint,new_cases:bigint,new_deaths:bigint>"
 
 
 def case_days(cases: DataFrame, by: Sequence[str] = ("unit_code",)) -> DataFrame:
@@ -39,18 +41,39 @@ def dose_days(doses: DataFrame, by: Sequence[str] = ("unit_code",)) -> DataFrame
             .agg(F.sum("doses").alias("total_doses"), sorted_entries(dose_type, "doses").alias("breakdown")))
 
 
+def _placed_condition(by: Sequence[str]):
+    cond = F.col("day").isNotNull()
+    for k in by:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
 def consolidate_daily(cases: DataFrame, doses: DataFrame, by: Sequence[str] = ("unit_code",)) -> DataFrame:
     """One row per series and case day with cases, deaths, total doses and the dose list.
 
     Days with doses but no case row are not in the result; a day without doses
     gets a total of 0 and the list ``[('', 0)]``.
+
+    Case and dose rows are unioned and reduced by a single aggregation per
+    series and day, so both feeds share one shuffle of map-side partial
+    results and no join is needed. Rows without a day or series key carry
+    NULL values, which the aggregates skip; filtering them out before the
+    aggregation instead would make Spark evaluate the day parsing twice.
     """
-    joined = case_days(cases, by).join(dose_days(doses, by), [*by, "day"], "left")
-    return joined.select(
-        *by, "day", "new_cases", "new_deaths",
+    placed = _placed_condition(by)
+    case_value = F.struct(*[F.col(c) for c in CASE_MEASURES])
+    entry = breakdown_entry(F.coalesce(F.col("dose_type"), F.lit(NO_DOSES_TYPE)), F.col("doses"))
+    case_rows = cases.select(*by, "day", F.when(placed, case_value).alias("_case"),
+                             F.lit(None).cast(BREAKDOWN.elementType).alias("_entry"))
+    dose_rows = doses.select(*by, "day", F.lit(None).cast(CASE_VALUE_TYPE).alias("_case"),
+                             F.when(placed, entry).alias("_entry"))
+    per_day = case_rows.unionByName(dose_rows).groupBy(*by, "day").agg(
+        F.max("_case").alias("_case"), F.sum("_entry.doses").alias("total_doses"),
+        F.collect_list("_entry").alias("_entries"))
+    return per_day.where(F.col("_case").isNotNull()).select(
+        *by, "day", F.col("_case.new_cases").alias("new_cases"), F.col("_case.new_deaths").alias("new_deaths"),
         F.coalesce("total_doses", F.lit(0).cast("bigint")).alias("total_doses"),
-        F.coalesce("breakdown", placeholder_breakdown()).alias("breakdown"),
-    )
+        F.when(F.size("_entries") > 0, F.sort_array("_entries")).otherwise(placeholder_breakdown()).alias("breakdown"))
 
 
 def align_series(spine: DataFrame, detail: DataFrame, on: Sequence[str],

@@ -1,4 +1,4 @@
-"""Plan shape: cleaning is a single narrow projection and consolidation joins once."""
+"""Plan shape: cleaning is a single narrow projection and consolidation is one shuffle, no join."""
 
 from __future__ import annotations
 
@@ -16,12 +16,12 @@ def test_cleaning_does_not_shuffle(spark, sf_tiny):
     assert "Exchange" not in plan and "PythonUDF" not in plan and "ArrowEval" not in plan
 
 
-def test_consolidation_joins_once_and_prunes_columns(spark, sf_tiny):
+def test_consolidation_is_one_shuffle_without_join(spark, sf_tiny):
     cases = cleaning.clean_cases(tables.read_table(spark, sf_tiny, "case_feed"))
     doses = cleaning.clean_doses(tables.read_table(spark, sf_tiny, "dose_feed"))
     daily = consolidate.consolidate_daily(cases, doses)
-    daily.explain()
-    plan = daily._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Join ") == 1
-    scans = [line for line in _plan(daily).splitlines() if "FileScan parquet" in line]
+    assert "Join" not in daily._jdf.queryExecution().optimizedPlan().toString()
+    physical = _plan(daily)
+    assert physical.count("Exchange hashpartitioning") == 1
+    scans = [line for line in physical.splitlines() if "FileScan parquet" in line]
     assert scans and all("extra" not in s and "file_id" not in s for s in scans)

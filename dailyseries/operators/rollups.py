@@ -119,3 +119,19 @@ def sum_once_per_key(df: DataFrame, keys: Sequence[str], value: str, by: Sequenc
     """Sums a value a join has repeated, counting each key once (not ``sum(DISTINCT value)``)."""
     once = df.groupBy(*keys).agg(F.first(value, ignorenulls=True).alias(value))
     return once.groupBy(*by).agg(F.sum(value).alias(value))
+
+
+def weekly_totals(daily: DataFrame, by: Sequence[str] = ("unit_code",),
+                  measures: Sequence[str] = DAILY_MEASURES) -> DataFrame:
+    """Sums per series and ISO week (weeks start on Monday), with the number of daily rows."""
+    week = F.date_trunc("week", F.col("day")).cast("date").alias("week_start")
+    return daily.groupBy(*by, week).agg(*[F.sum(m).alias(m) for m in measures],
+                                        F.count(F.lit(1)).alias("days"))
+
+
+def type_shares(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each dose type's share of its period's doses; NULL when the period has no doses."""
+    entries = monthly.select(*by, "month", "total_doses", F.inline("breakdown"))
+    return entries.select(*by, "month", "dose_type", "doses",
+                          F.try_divide(F.col("doses").cast("double"), F.col("total_doses").cast("double"))
+                          .alias("share"))

@@ -138,6 +138,16 @@ def dose_rows_per_day(spark: SparkSession, folder: str) -> DataFrame:
                                                  F.count(F.lit(1)).alias("rows"))
 
 
+def weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases, deaths and doses per unit and ISO week, with the number of reported days."""
+    return rollups.weekly_totals(daily_rows(spark, folder))
+
+
+def moving_average_7d(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day trailing averages of new cases and doses for every unit and case day."""
+    return study.moving_average(daily_rows(spark, folder))
+
+
 def total_doses_once_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Sums day totals that a one-to-many join repeats on each dose row, counting each day once."""
     daily = daily_rows(spark, folder).select("unit_code", "day", "total_doses", "breakdown")
@@ -204,3 +214,11 @@ SELECT unit_code, 'month', month, m.measure, m.value FROM monthly,
   LATERAL (VALUES ('new_cases', new_cases), ('new_deaths', new_deaths), ('total_doses', total_doses)) m(measure, value)""")
 CORRELATION_STUDY_SQL = with_feeds(correlation_sql("unit_code", "monthly", "monthly_entries", START_MONTH)
                                    .replace("\n, cum AS", "WITH cum AS", 1))
+WEEKLY_TOTALS_SQL = with_feeds("""
+SELECT unit_code, CAST(date_trunc('week', day) AS DATE) AS week_start, sum(new_cases)::BIGINT AS new_cases,
+       sum(new_deaths)::BIGINT AS new_deaths, sum(total_doses)::BIGINT AS total_doses, count(*) AS days
+FROM daily GROUP BY ALL""")
+MOVING_AVERAGE_7D_SQL = with_feeds("""
+SELECT a.unit_code, a.day, sum(b.new_cases) / 7.0 AS new_cases_7d, sum(b.total_doses) / 7.0 AS total_doses_7d
+FROM daily a JOIN daily b ON b.unit_code = a.unit_code AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.unit_code, a.day""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailyseries.operators import regions, study
+from dailyseries.operators import regions, rollups, study
 from dailyseries.plans.daily import START_MONTH, cleaned_doses, daily_rows
 from dailyseries.plans.reference_sql import correlation_sql, with_feeds
 from dailyseries.sources import tables
@@ -46,6 +46,12 @@ def trend_series_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return study.trend_series(state_daily, regions.monthly_by_state(state_daily), by=["uf"])
 
 
+def dose_type_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dose type's share of a state's monthly doses."""
+    return rollups.type_shares(state_monthly_rows(spark, folder), ["uf"]).select(
+        "uf", "month", "dose_type", "doses", "share")
+
+
 def municipality_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return regions.municipality_monthly_totals(daily_rows(spark, folder), tables.units(spark, folder))
 
@@ -127,3 +133,6 @@ WHERE d.day IS NOT NULL AND d.dose_type IS NOT NULL GROUP BY ALL""")
 
 
 CORRELATION_BY_STATE_SQL = _states(correlation_sql("uf", "monthly_state", "ms_types"))
+DOSE_TYPE_SHARE_BY_MONTH_SQL = _states("""
+SELECT m.uf, m.month, e.dose_type, e.doses, CASE WHEN m.total_doses <> 0 THEN e.doses / m.total_doses END AS share
+FROM (SELECT uf, month, total_doses, unnest(breakdown) AS e FROM monthly_state) m""")

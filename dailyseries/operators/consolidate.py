@@ -2,9 +2,9 @@
 
 The consolidation is a single aggregation per ``(series keys, day)`` over
 both feeds together; the dose list is built in the same aggregation as the
-day's total. The reference-style building blocks (one-to-many alignment,
-attaching totals and lists by left joins) are kept for callers that need
-them on other tables.
+day's total. Join-based building blocks (one-to-many alignment, attaching
+totals and lists by left joins) are kept for callers that need them on other
+tables.
 """
 
 from __future__ import annotations

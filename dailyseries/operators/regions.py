@@ -16,10 +16,20 @@ from dailyseries.operators.ordering import top_n_per_group
 from dailyseries.operators.rollups import rollup_with_breakdown
 
 
+def unit_register(units: DataFrame) -> DataFrame:
+    """One register row per unit code: a code registered twice resolves to its lowest unit_id.
+
+    Only unit_id is a key of the register, so matching feed rows by code must
+    not multiply them when a code repeats.
+    """
+    best = F.min_by(F.struct("state_id", "unit_name", "municipality"), "unit_id").alias("_u")
+    return units.groupBy("unit_code").agg(best).select(
+        "unit_code", "_u.state_id", "_u.unit_name", "_u.municipality")
+
+
 def unit_states(units: DataFrame, states: DataFrame) -> DataFrame:
     """unit_code with its state's id and code, and the unit's name and municipality."""
-    return (units.select("unit_code", "state_id", "unit_name", "municipality")
-            .join(states.select("state_id", "uf"), ["state_id"]))
+    return unit_register(units).join(states.select("state_id", "uf"), ["state_id"])
 
 
 def with_state(df: DataFrame, units: DataFrame, states: DataFrame, columns=("uf",)) -> DataFrame:
@@ -44,7 +54,7 @@ def monthly_by_state(state_daily: DataFrame) -> DataFrame:
 
 def municipality_monthly_totals(daily: DataFrame, units: DataFrame) -> DataFrame:
     """Monthly sums per (state_id, municipality), with the number of distinct units contributing."""
-    rows = daily.join(units.select("unit_code", "state_id", "municipality"), ["unit_code"])
+    rows = daily.join(unit_register(units).select("unit_code", "state_id", "municipality"), ["unit_code"])
     keys = ["state_id", "municipality", period_key("day", "month").alias("month")]
     per_unit = rows.groupBy(*keys, "unit_code").agg(
         F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
@@ -87,7 +97,7 @@ def approx_units_reporting(doses: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_daily_dose_quantiles(daily: DataFrame, units: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per state and month: unit-day rows and approximate median and 90th percentile of their doses."""
-    rows = daily.join(units.select("unit_code", "state_id"), ["unit_code"])
+    rows = daily.join(unit_register(units).select("unit_code", "state_id"), ["unit_code"])
     q = F.percentile_approx("total_doses", [0.5, 0.9], accuracy)
     out = rows.groupBy("state_id", period_key("day", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q"))

@@ -77,7 +77,10 @@ def approx_daily_dose_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB) for the jobs above.
 
 _STATE_CTES = """
-, ds_rows AS (SELECT s.uf, d.* FROM daily d JOIN units u ON u.unit_code = d.unit_code JOIN states s ON s.state_id = u.state_id),
+, register AS (SELECT unit_code, arg_min(struct_pack(state_id := state_id, unit_name := unit_name,
+                                                     municipality := municipality), unit_id) AS u
+               FROM units GROUP BY unit_code),
+ds_rows AS (SELECT s.uf, d.* FROM daily d JOIN register r ON r.unit_code = d.unit_code JOIN states s ON s.state_id = r.u.state_id),
 ds_types AS (SELECT uf, day, e.dose_type AS dose_type, sum(e.doses)::BIGINT AS doses
              FROM (SELECT uf, day, unnest(breakdown) AS e FROM ds_rows) GROUP BY ALL),
 daily_state AS (
@@ -98,7 +101,7 @@ monthly_state AS (
 
 
 def _states(query: str) -> str:
-    return with_feeds(_STATE_CTES.replace("\n, ds_rows AS", "WITH ds_rows AS", 1) + query)
+    return with_feeds(_STATE_CTES.replace("\n, register AS", "WITH register AS", 1) + query)
 
 
 DAILY_BY_STATE_SQL = _states("SELECT uf, day, new_cases, new_deaths, total_doses, breakdown, units FROM daily_state")
@@ -116,19 +119,20 @@ SELECT uf, 'day' AS grain, strftime(day, '%Y-%m-%d') AS period, m.measure, m.val
 UNION ALL
 SELECT uf, 'month', month, m.measure, m.value FROM monthly_state,
   LATERAL (VALUES ('new_cases', new_cases), ('new_deaths', new_deaths), ('total_doses', total_doses)) m(measure, value)""")
-MUNICIPALITY_MONTHLY_TOTALS_SQL = with_feeds("""
-SELECT u.state_id, u.municipality, strftime(d.day, '%Y-%m') AS month, sum(d.new_cases)::BIGINT AS new_cases,
-       sum(d.new_deaths)::BIGINT AS new_deaths, sum(d.total_doses)::BIGINT AS total_doses, count(DISTINCT d.unit_code) AS units
-FROM daily d JOIN units u ON u.unit_code = d.unit_code GROUP BY ALL""")
-TOP_UNITS_BY_DOSES_SQL = with_feeds("""
+MUNICIPALITY_MONTHLY_TOTALS_SQL = _states("""
+SELECT r.u.state_id AS state_id, r.u.municipality AS municipality, strftime(d.day, '%Y-%m') AS month,
+       sum(d.new_cases)::BIGINT AS new_cases, sum(d.new_deaths)::BIGINT AS new_deaths,
+       sum(d.total_doses)::BIGINT AS total_doses, count(DISTINCT d.unit_code) AS units
+FROM daily d JOIN register r ON r.unit_code = d.unit_code GROUP BY ALL""")
+TOP_UNITS_BY_DOSES_SQL = _states("""
 SELECT uf, rank, unit_code, unit_name, total_doses FROM (
   SELECT s.uf, CAST(row_number() OVER (PARTITION BY s.uf ORDER BY t.total_doses DESC, t.unit_code) AS INTEGER) AS rank,
-         t.unit_code, u.unit_name, t.total_doses
+         t.unit_code, r.u.unit_name AS unit_name, t.total_doses
   FROM (SELECT unit_code, sum(total_doses)::BIGINT AS total_doses FROM daily GROUP BY unit_code) t
-  JOIN units u ON u.unit_code = t.unit_code JOIN states s ON s.state_id = u.state_id) WHERE rank <= 10""")
-DOSE_TYPE_FIRST_SEEN_SQL = with_feeds("""
+  JOIN register r ON r.unit_code = t.unit_code JOIN states s ON s.state_id = r.u.state_id) WHERE rank <= 10""")
+DOSE_TYPE_FIRST_SEEN_SQL = _states("""
 SELECT s.uf, d.dose_type, min(d.day) AS first_day, max(d.day) AS last_day, count(DISTINCT d.unit_code) AS units
-FROM clean_doses d JOIN units u ON u.unit_code = d.unit_code JOIN states s ON s.state_id = u.state_id
+FROM clean_doses d JOIN register r ON r.unit_code = d.unit_code JOIN states s ON s.state_id = r.u.state_id
 WHERE d.day IS NOT NULL AND d.dose_type IS NOT NULL GROUP BY ALL""")
 
 

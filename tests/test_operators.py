@@ -110,3 +110,17 @@ def test_csv_export_and_typed_read(spark):
     back = csv.read_csv_typed(spark, folder, schemas.DOSE_FILE_TYPED)
     got = sorted((r["data"], r["dose"], r["qtde"]) for r in back.collect())
     assert got == [("1/17/2021", " 1º DOSE", 100), ("2/5/2021", "ÚNICA", None), ("Total", None, None)]
+
+
+def test_repeated_unit_code_does_not_multiply_state_rows(spark):
+    from dailyseries.operators import regions
+
+    # Made-up register where one code is listed twice, in two states.
+    units = spark.createDataFrame([(2, "C1", "Unit two", "Town B", 2), (1, "C1", "Unit one", "Town A", 1)],
+                                  "unit_id long, unit_code string, unit_name string, municipality string, state_id long")
+    states = spark.createDataFrame([(1, "QA", "A"), (2, "QB", "B")], "state_id long, uf string, state_name string")
+    daily = spark.createDataFrame([("C1", D(2021, 1, 1), 3, 1, 10, [("1º DOSE", 10)])],
+                                  "unit_code string, day date, new_cases long, new_deaths long, total_doses long, "
+                                  "breakdown array<struct<dose_type:string,doses:long>>")
+    rows = regions.daily_by_state(daily, units, states).collect()
+    assert [(r["uf"], r["new_cases"], r["units"]) for r in rows] == [("QA", 3, 1)]

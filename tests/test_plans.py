@@ -25,3 +25,18 @@ def test_consolidation_is_one_shuffle_without_join(spark, sf_tiny):
     assert physical.count("Exchange hashpartitioning") == 1
     scans = [line for line in physical.splitlines() if "FileScan parquet" in line]
     assert scans and all("extra" not in s and "file_id" not in s for s in scans)
+
+
+PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
+
+
+def test_jobs_stay_in_the_jvm(spark, sf_tiny):
+    from dailyseries.plans import audits, daily, regions
+
+    jobs = [daily.daily_rows, daily.monthly_view, daily.correlation_study, daily.trend_series,
+            daily.moving_average_7d, regions.daily_by_state, regions.top_units_by_doses,
+            regions.approx_daily_dose_quantiles, audits.revised_dose_counts, audits.feed_file_reconciliation,
+            audits.run_snapshot_rows, audits.cumulative_mismatch_days]
+    for job in jobs:
+        plan = _plan(job(spark, sf_tiny))
+        assert not any(node in plan for node in PYTHON_NODES), job.__name__

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries import schemas
-from dailyseries.functions.dates import period_key
 from dailyseries.functions.text import render_breakdown
 from dailyseries.operators import cleaning, consolidate, nested, ordering, rollups, study
 from dailyseries.plans.reference_sql import correlation_sql, with_feeds

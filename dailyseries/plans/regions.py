@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dailyseries.operators import regions, rollups, study
 from dailyseries.plans.daily import START_MONTH, cleaned_doses, daily_rows

@@ -124,3 +124,14 @@ def test_repeated_unit_code_does_not_multiply_state_rows(spark):
                                   "breakdown array<struct<dose_type:string,doses:long>>")
     rows = regions.daily_by_state(daily, units, states).collect()
     assert [(r["uf"], r["new_cases"], r["units"]) for r in rows] == [("QA", 3, 1)]
+
+
+def test_dose_days_and_case_days(spark):
+    doses = spark.createDataFrame([("U1", D(2021, 1, 1), None, 3), ("U1", D(2021, 1, 1), "A", 2),
+                                   ("U1", None, "A", 9), (None, D(2021, 1, 1), "A", 9)],
+                                  "unit_code string, day date, dose_type string, doses long")
+    row = consolidate.dose_days(doses).collect()
+    assert [(r["total_doses"], [tuple(e) for e in r["breakdown"]]) for r in row] == [(5, [("", 3), ("A", 2)])]
+    cases = spark.createDataFrame([("U1", D(2021, 1, 1), 5, 1, 0), ("U1", D(2021, 1, 1), 5, 2, 0)],
+                                  "unit_code string, day date, total_cases long, new_cases long, new_deaths long")
+    assert consolidate.case_days(cases).first()["new_cases"] == 2

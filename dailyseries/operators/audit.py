@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dailyseries.functions.counts import is_present, valid_count
 from dailyseries.functions.dates import parse_case_day, parse_dose_day
-from dailyseries.operators.cleaning import placed
+from dailyseries.operators.cleaning import group_placed, placed
 from dailyseries.operators.consolidate import case_days
 from dailyseries.schemas import CANONICAL_DOSE_LABELS
 
@@ -58,7 +58,7 @@ def quarantine_doses(raw: DataFrame) -> DataFrame:
 def duplicate_case_days(cases: DataFrame) -> DataFrame:
     """Unit days with more than one case line: lines, distinct versions and the version kept."""
     triple = ["total_cases", "new_cases", "new_deaths"]
-    versions = placed(cases).groupBy("unit_code", "day", *triple).agg(F.count(F.lit(1)).alias("_n"))
+    versions = group_placed(cases, ["unit_code"], F.count(F.lit(1)).alias("_n"), extra=triple)
     per_day = versions.groupBy("unit_code", "day").agg(
         F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("versions"),
         F.max(F.struct(*triple)).alias("_kept"))
@@ -134,7 +134,7 @@ def cumulative_mismatch_days(cases: DataFrame) -> DataFrame:
 
 def case_reporting_gaps(cases: DataFrame) -> DataFrame:
     """Per unit: first and last case day, days reported and calendar days missing in between."""
-    days = placed(cases).select("unit_code", "day").distinct()
+    days = group_placed(cases, ["unit_code"])
     span = days.groupBy("unit_code").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
                                          F.count(F.lit(1)).alias("days_reported"))
     missing = F.datediff("last_day", "first_day").cast("bigint") + 1 - F.col("days_reported")

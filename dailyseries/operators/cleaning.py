@@ -125,6 +125,23 @@ def placed(df: DataFrame, keys: Sequence[str] = ("unit_code",)) -> DataFrame:
     return df.where(cond)
 
 
+def group_placed(df: DataFrame, keys: Sequence[str], *aggs: Column, extra: Sequence[str] = ()) -> DataFrame:
+    """``groupBy(keys, "day", extra).agg(aggs)`` over placed rows only, parsing each day once.
+
+    Rows without a key are dropped up front (a plain column test the scan can
+    apply). Rows without a day are not filtered before the aggregation: a
+    filter on the parsed day would be pushed below the projection and the day
+    parsed a second time. They form their own groups, which a flag computed
+    by the aggregation then removes.
+    """
+    cond: Column = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    flag = F.max(F.col("day").isNotNull()).alias("_placed")
+    grouped = df.where(cond).groupBy(*keys, "day", *extra).agg(*aggs, flag)
+    return grouped.where(F.col("_placed")).drop("_placed")
+
+
 def distinct_lines(df: DataFrame, keys: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
     """One row per feed line: rows equal in file and line number are copies."""
     return df.dropDuplicates(list(keys))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailyseries.operators.cleaning import placed
+from dailyseries.operators.cleaning import group_placed, placed
 from dailyseries.operators.nested import placeholder_breakdown, sorted_entries
 from dailyseries.functions.text import breakdown_entry
 from dailyseries.schemas import BREAKDOWN, NO_DOSES_TYPE
@@ -26,7 +26,7 @@ CASE_VALUE_TYPE = "struct<total_cases:bigint,new_cases:bigint,new_deaths:bigint>
 def case_days(cases: DataFrame, by: Sequence[str] = ("unit_code",)) -> DataFrame:
     """One case row per series and day: the greatest (total_cases, new_cases, new_deaths)."""
     best = F.max(F.struct(*[F.col(c) for c in CASE_MEASURES])).alias("_best")
-    return (placed(cases, by).groupBy(*by, "day").agg(best)
+    return (group_placed(cases, by, best)
             .select(*by, "day", *[F.col(f"_best.{c}").alias(c) for c in CASE_MEASURES]))
 
 

@@ -132,9 +132,8 @@ def dose_type_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dose_rows_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    doses = cleaning.placed(cleaned_doses(spark, folder))
-    return doses.groupBy("unit_code", "day").agg(F.sum("doses").alias("total_doses"),
-                                                 F.count(F.lit(1)).alias("rows"))
+    return cleaning.group_placed(cleaned_doses(spark, folder), ["unit_code"],
+                                 F.sum("doses").alias("total_doses"), F.count(F.lit(1)).alias("rows"))
 
 
 def weekly_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,3 +92,25 @@ def test_daily_matches_generating_values(spark, cases, doses):
         monthly = rollups.monthly_view(daily).collect()
         assert sum(r["total_doses"] for r in monthly) == sum(v[2] for v in want.values())
         assert sum(r["new_cases"] for r in monthly) == sum(v[0] for v in want.values())
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(days=st.lists(st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(2100, 12, 31)), min_size=1,
+                     max_size=200),
+       style=st.lists(st.tuples(st.booleans(), st.booleans(), st.booleans()), min_size=200, max_size=200),
+       impossible=st.lists(st.tuples(st.integers(1900, 2100), st.sampled_from([2, 4, 6, 9, 11]),
+                                     st.integers(30, 40)), max_size=20))
+def test_day_parsing_round_trip(spark, days, style, impossible):
+    from dailyseries.functions.dates import parse_case_day, parse_dose_day
+
+    rows = []
+    for d, (upper, pad, spelled) in zip(days, style):
+        rows.append((_case_day(d, upper, pad), _dose_day(d, spelled, upper), d))
+    for year, month, day in impossible:
+        if day > 29 or month != 2:
+            leap = year % 4 == 0 and (year % 100 != 0 or year % 400 == 0)
+            if (month == 2 and day > (29 if leap else 28)) or (month != 2 and day > 30):
+                rows.append((f"{day}/{SHORT_MONTHS[month - 1]}/{year}", f"{month}/{day}/{year}", None))
+    df = spark.createDataFrame(rows, "c string, d string, want date")
+    got = df.select(parse_case_day("c").alias("c"), parse_dose_day("d").alias("d"), "want").collect()
+    assert all(r["c"] == r["want"] and r["d"] == r["want"] for r in got)

@@ -150,25 +150,26 @@ def dose_label_audit(raw: DataFrame) -> DataFrame:
              F.coalesce(F.col("dose_label").isin(CANONICAL_DOSE_LABELS), F.lit(False)).alias("canonical"))
 
 
-def _file_lines(raw: DataFrame, feed_kind: str) -> DataFrame:
-    """Per file: distinct line numbers, copies beyond the first, greatest line number."""
-    per_line = raw.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("_n"))
-    return per_line.groupBy("file_id").agg(
-        F.count("line_no").alias("lines"), F.sum(F.col("_n") - 1).alias("copies"),
-        F.max("line_no").alias("max_line")).withColumn("feed_kind", F.lit(feed_kind))
-
-
 def feed_file_reconciliation(files: DataFrame, case_raw: DataFrame, dose_raw: DataFrame) -> DataFrame:
-    """Manifest files against landed lines: empty, copied and unknown files."""
-    stats = _file_lines(case_raw, "casos").unionByName(_file_lines(dose_raw, "doses"))
-    listed = (files.select("file_id", "kind")
-              .join(stats, (files["file_id"] == stats["file_id"]) & (files["kind"] == stats["feed_kind"]), "left")
-              .select(files["file_id"], "kind", F.coalesce("lines", _zero()).alias("lines"),
-                      F.coalesce("copies", _zero()).alias("copies"), "max_line"))
-    unlisted_rows = (case_raw.select("file_id", "line_no").unionByName(dose_raw.select("file_id", "line_no"))
-                     .join(files.select("file_id"), ["file_id"], "left_anti"))
-    unlisted = _file_lines(unlisted_rows, "").select(
-        "file_id", F.lit(None).cast("string").alias("kind"), "lines", "copies", "max_line")
+    """Manifest files against landed lines: empty, copied and unknown files.
+
+    Each feed is read once and reduced to one row per (feed, file, line) with
+    its number of copies; listed and unlisted files are both derived from that.
+    """
+    per_line = (case_raw.select(F.lit("casos").alias("feed_kind"), "file_id", "line_no")
+                .unionByName(dose_raw.select(F.lit("doses").alias("feed_kind"), "file_id", "line_no"))
+                .groupBy("feed_kind", "file_id", "line_no").agg(F.count(F.lit(1)).alias("_n")))
+    per_file = per_line.groupBy("feed_kind", "file_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("_n") - 1).alias("copies"), F.max("line_no").alias("max_line"))
+    listed = (files.select("file_id", "kind").join(
+        per_file, (files["file_id"] == per_file["file_id"]) & (files["kind"] == per_file["feed_kind"]), "left")
+        .select(files["file_id"], "kind", F.coalesce("lines", _zero()).alias("lines"),
+                F.coalesce("copies", _zero()).alias("copies"), "max_line"))
+    unknown = per_line.join(files.select("file_id"), ["file_id"], "left_anti")
+    unlisted = (unknown.groupBy("file_id", "line_no").agg(F.sum("_n").alias("_n"))
+                .groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("_n") - 1).alias("copies"),
+                                        F.max("line_no").alias("max_line"))
+                .select("file_id", F.lit(None).cast("string").alias("kind"), "lines", "copies", "max_line"))
     return listed.unionByName(unlisted)
 
 

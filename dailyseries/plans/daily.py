@@ -14,6 +14,7 @@ from dailyseries import schemas
 from dailyseries.functions.text import render_breakdown
 from dailyseries.operators import cleaning, consolidate, nested, ordering, rollups, study
 from dailyseries.plans.reference_sql import correlation_sql, with_feeds
+from dailyseries.session import computed_once
 from dailyseries.sources import tables
 from dailyseries.sources.collections import Store, overwrite_collection, read_collection, run_store
 
@@ -73,11 +74,12 @@ def monthly_type_running_totals(spark: SparkSession, folder: str, start: str = S
 
 def correlation_study(spark: SparkSession, folder: str, start: str = START_MONTH,
                       types: list[str] | None = None) -> DataFrame:
-    return study.correlation_study(monthly_rows(spark, folder), start, types or study.STUDY_TYPES)
+    monthly = computed_once(monthly_rows(spark, folder))
+    return study.correlation_study(monthly, start, types or study.STUDY_TYPES)
 
 
 def trend_series(spark: SparkSession, folder: str) -> DataFrame:
-    daily = daily_rows(spark, folder)
+    daily = computed_once(daily_rows(spark, folder))
     return study.trend_series(daily, rollups.monthly_view(daily))
 
 
@@ -94,7 +96,7 @@ def latest_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_day_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.latest_rows(daily_rows(spark, folder), "day")
+    return rollups.latest_rows(computed_once(daily_rows(spark, folder)), "day")
 
 
 _DAILY_FLAT = ["unit_code", "day", "new_cases", "new_deaths", "total_doses"]

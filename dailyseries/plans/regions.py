@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dailyseries.operators import regions, rollups, study
 from dailyseries.plans.daily import START_MONTH, cleaned_doses, daily_rows
 from dailyseries.plans.reference_sql import correlation_sql, with_feeds
+from dailyseries.session import computed_once
 from dailyseries.sources import tables
 
 
@@ -37,11 +38,12 @@ def monthly_doses_by_type_state(spark: SparkSession, folder: str, start: str = S
 
 
 def correlation_by_state(spark: SparkSession, folder: str, start: str = START_MONTH) -> DataFrame:
-    return study.correlation_study(state_monthly_rows(spark, folder), start, study.STUDY_TYPES, by=["uf"])
+    monthly = computed_once(state_monthly_rows(spark, folder))
+    return study.correlation_study(monthly, start, study.STUDY_TYPES, by=["uf"])
 
 
 def trend_series_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    state_daily = state_daily_rows(spark, folder)
+    state_daily = computed_once(state_daily_rows(spark, folder))
     return study.trend_series(state_daily, regions.monthly_by_state(state_daily), by=["uf"])
 
 

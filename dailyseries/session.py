@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session should carry; deployments may override them.
 RECOMMENDED_CONF = {
@@ -63,3 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared checkpoint folder.
+
+    For plans that read one intermediate in several branches: Catalyst prunes
+    each branch to its own columns, so their shuffles differ and are not
+    reused, and the intermediate would otherwise be recomputed per branch.
+    The reliable checkpoint also cuts the lineage, so a lost executor does
+    not send the job back to the raw feeds.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

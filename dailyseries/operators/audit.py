@@ -158,6 +158,7 @@ def feed_file_reconciliation(files: DataFrame, case_raw: DataFrame, dose_raw: Da
     """
     per_line = (case_raw.select(F.lit("casos").alias("feed_kind"), "file_id", "line_no")
                 .unionByName(dose_raw.select(F.lit("doses").alias("feed_kind"), "file_id", "line_no"))
+                .where(F.col("file_id").isNotNull())
                 .groupBy("feed_kind", "file_id", "line_no").agg(F.count(F.lit(1)).alias("_n")))
     per_file = per_line.groupBy("feed_kind", "file_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("_n") - 1).alias("copies"), F.max("line_no").alias("max_line"))
@@ -166,7 +167,8 @@ def feed_file_reconciliation(files: DataFrame, case_raw: DataFrame, dose_raw: Da
         .select(files["file_id"], "kind", F.coalesce("lines", _zero()).alias("lines"),
                 F.coalesce("copies", _zero()).alias("copies"), "max_line"))
     unknown = per_line.join(files.select("file_id"), ["file_id"], "left_anti")
-    unlisted = (unknown.groupBy("file_id", "line_no").agg(F.sum("_n").alias("_n"))
+    # Both branches read every column of per_line, so Spark computes it once and reuses its shuffle.
+    unlisted = (unknown.groupBy("file_id", "line_no").agg(F.sum("_n").alias("_n"), F.max("feed_kind").alias("_kind"))
                 .groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("_n") - 1).alias("copies"),
                                         F.max("line_no").alias("max_line"))
                 .select("file_id", F.lit(None).cast("string").alias("kind"), "lines", "copies", "max_line"))

@@ -95,8 +95,13 @@ def approx_units_reporting(doses: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("unit_code", rsd).cast("double").alias("units_estimate")))
 
 
-def approx_daily_dose_quantiles(daily: DataFrame, units: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per state and month: unit-day rows and approximate median and 90th percentile of their doses."""
+def approx_daily_dose_quantiles(daily: DataFrame, units: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per state and month: unit-day rows and approximate median and 90th percentile of their doses.
+
+    The sketch's rank error is at most n / ``accuracy``: 1000 keeps it a tenth
+    of a 1% rank tolerance while each group's sketch stays a few thousand
+    entries, merged map-side.
+    """
     rows = daily.join(unit_register(units).select("unit_code", "state_id"), ["unit_code"])
     q = F.percentile_approx("total_doses", [0.5, 0.9], accuracy)
     out = rows.groupBy("state_id", period_key("day", "month").alias("month")).agg(

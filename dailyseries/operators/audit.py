@@ -68,12 +68,11 @@ def duplicate_case_days(cases: DataFrame) -> DataFrame:
 
 
 def _case_keys(cases: DataFrame) -> DataFrame:
-    return placed(cases).groupBy("unit_code", "day").agg(F.lit(True).alias("has_case"))
+    return group_placed(cases, ["unit_code"], F.lit(True).alias("has_case"))
 
 
 def _dose_keys(doses: DataFrame) -> DataFrame:
-    return placed(doses).groupBy("unit_code", "day").agg(
-        F.count(F.lit(1)).alias("dose_rows"), F.sum("doses").alias("doses"))
+    return group_placed(doses, ["unit_code"], F.count(F.lit(1)).alias("dose_rows"), F.sum("doses").alias("doses"))
 
 
 def orphan_dose_days(cases: DataFrame, doses: DataFrame) -> DataFrame:

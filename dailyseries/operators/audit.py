@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dailyseries.functions.counts import is_present, valid_count
 from dailyseries.functions.dates import parse_case_day, parse_dose_day
-from dailyseries.operators.cleaning import group_placed, placed
+from dailyseries.operators.cleaning import group_placed
 from dailyseries.operators.consolidate import case_days
 from dailyseries.schemas import CANONICAL_DOSE_LABELS
 
@@ -176,9 +176,10 @@ def feed_file_reconciliation(files: DataFrame, case_raw: DataFrame, dose_raw: Da
 
 def late_rows_by_file(files: DataFrame, cases: DataFrame, doses: DataFrame, lag_days: int = 7) -> DataFrame:
     """Per file: dated lines, lines more than ``lag_days`` before publication, and the greatest lag."""
-    dated = (cases.select("file_id", "line_no", "day").unionByName(doses.select("file_id", "line_no", "day"))
-             .where(F.col("day").isNotNull()))
-    lines = dated.groupBy("file_id", "line_no").agg(F.max("day").alias("day"))
+    dated = cases.select("file_id", "line_no", "day").unionByName(doses.select("file_id", "line_no", "day"))
+    # Copies of a line are identical, so one row per line; undated lines are dropped after the
+    # de-duplication, where the test on the parsed day cannot be pushed below the parsing.
+    lines = dated.groupBy("file_id", "line_no").agg(F.max("day").alias("day")).where(F.col("day").isNotNull())
     joined = lines.join(files.select("file_id", "kind", "published_on"), ["file_id"])
     lag = F.datediff("published_on", "day")
     return joined.groupBy("file_id", "kind", "published_on").agg(
@@ -189,7 +190,8 @@ def late_rows_by_file(files: DataFrame, cases: DataFrame, doses: DataFrame, lag_
 def revised_dose_counts(files: DataFrame, doses: DataFrame) -> DataFrame:
     """Unit, day and type keys whose per-file sums differ across files, with first and last sums."""
     keys = ["unit_code", "day", "dose_type"]
-    lines = (placed(doses, ["unit_code", "dose_type"]).dropDuplicates(["file_id", "line_no"]))
+    keyed = doses.where(F.col("unit_code").isNotNull() & F.col("dose_type").isNotNull())
+    lines = keyed.dropDuplicates(["file_id", "line_no"]).where(F.col("day").isNotNull())
     per_file = lines.groupBy(*keys, "file_id").agg(F.sum("doses").alias("doses"))
     arrival = F.struct("received_at", "file_id")
     ordered = per_file.join(files.select("file_id", "received_at"), ["file_id"])

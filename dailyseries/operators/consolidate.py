@@ -48,6 +48,24 @@ def _placed_condition(by: Sequence[str]):
     return cond
 
 
+def tagged_rows(cases: DataFrame, doses: DataFrame, by: Sequence[str] = ("unit_code",)) -> DataFrame:
+    """Case and dose rows in one shape: (keys, day, _case, _entry), NULL where a row does not count."""
+    placed = _placed_condition(by)
+    case_value = F.struct(*[F.col(c) for c in CASE_MEASURES])
+    entry = breakdown_entry(F.coalesce(F.col("dose_type"), F.lit(NO_DOSES_TYPE)), F.col("doses"))
+    case_rows = cases.select(*by, "day", F.when(placed, case_value).alias("_case"),
+                             F.lit(None).cast(BREAKDOWN.elementType).alias("_entry"))
+    dose_rows = doses.select(*by, "day", F.lit(None).cast(CASE_VALUE_TYPE).alias("_case"),
+                             F.when(placed, entry).alias("_entry"))
+    return case_rows.unionByName(dose_rows)
+
+
+def day_aggregates() -> list:
+    """The per-day aggregates over tagged rows: best case figures, dose total and every dose entry."""
+    return [F.max("_case").alias("_case"), F.sum("_entry.doses").alias("total_doses"),
+            F.collect_list("_entry").alias("_entries")]
+
+
 def consolidate_daily(cases: DataFrame, doses: DataFrame, by: Sequence[str] = ("unit_code",)) -> DataFrame:
     """One row per series and case day with cases, deaths, total doses and the dose list.
 
@@ -60,16 +78,7 @@ def consolidate_daily(cases: DataFrame, doses: DataFrame, by: Sequence[str] = ("
     NULL values, which the aggregates skip; filtering them out before the
     aggregation instead would make Spark evaluate the day parsing twice.
     """
-    placed = _placed_condition(by)
-    case_value = F.struct(*[F.col(c) for c in CASE_MEASURES])
-    entry = breakdown_entry(F.coalesce(F.col("dose_type"), F.lit(NO_DOSES_TYPE)), F.col("doses"))
-    case_rows = cases.select(*by, "day", F.when(placed, case_value).alias("_case"),
-                             F.lit(None).cast(BREAKDOWN.elementType).alias("_entry"))
-    dose_rows = doses.select(*by, "day", F.lit(None).cast(CASE_VALUE_TYPE).alias("_case"),
-                             F.when(placed, entry).alias("_entry"))
-    per_day = case_rows.unionByName(dose_rows).groupBy(*by, "day").agg(
-        F.max("_case").alias("_case"), F.sum("_entry.doses").alias("total_doses"),
-        F.collect_list("_entry").alias("_entries"))
+    per_day = tagged_rows(cases, doses, by).groupBy(*by, "day").agg(*day_aggregates())
     return per_day.where(F.col("_case").isNotNull()).select(
         *by, "day", F.col("_case.new_cases").alias("new_cases"), F.col("_case.new_deaths").alias("new_deaths"),
         F.coalesce("total_doses", F.lit(0).cast("bigint")).alias("total_doses"),

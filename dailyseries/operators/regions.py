@@ -75,9 +75,12 @@ def top_units_by_doses(daily: DataFrame, units: DataFrame, states: DataFrame, n:
 
 def dose_type_first_seen(doses: DataFrame, units: DataFrame, states: DataFrame) -> DataFrame:
     """Per state and dose label: first and last day given, and in how many units."""
-    valid = doses.where(F.col("day").isNotNull() & F.col("unit_code").isNotNull() & F.col("dose_type").isNotNull())
-    per_unit = valid.groupBy("unit_code", "dose_type").agg(F.min("day").alias("first_day"),
-                                                         F.max("day").alias("last_day"))
+    keyed = doses.where(F.col("unit_code").isNotNull() & F.col("dose_type").isNotNull())
+    # min and max skip undated rows; a unit with only undated rows of a type is dropped after the
+    # aggregation, where the test cannot be pushed below the day parsing.
+    per_unit = (keyed.groupBy("unit_code", "dose_type")
+                .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+                .where(F.col("first_day").isNotNull()))
     rows = with_state(per_unit, units, states)
     return rows.groupBy("uf", "dose_type").agg(F.min("first_day").alias("first_day"),
                                                F.max("last_day").alias("last_day"),

@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dailyseries.llm.broadcasting import sent_if_small
 from dailyseries.llm.components import components
 from dailyseries.llm.words import text_bytes, text_slices
 from dailyseries.session import computed_once
 from dailyseries.sources.tables import read_table
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that its powers have inverses
-BROADCAST_ROWS = 2_000_000            # of eight bytes each
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -157,9 +157,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
               .filter("low < high").select("signature", "doc_id"))
     members = computed_once(shared.join(classes.select("doc_id", "doc").distinct(), "doc_id").select("signature", "doc").distinct())
 
-    involved = computed_once(members.select(F.col("doc").alias("doc_id")).distinct())
-    if involved.count() <= BROADCAST_ROWS:
-        involved = F.broadcast(involved)
+    involved = sent_if_small(computed_once(members.select(F.col("doc").alias("doc_id")).distinct()))
     shingles = computed_once(documents.join(involved, "doc_id", "left_semi").mapInArrow(sets, "doc long, shingles binary").dropDuplicates(["doc"]))
     links = _links(members, shingles, percent)
     found = components(links).select(F.col("id").alias("doc"), "component")

@@ -79,8 +79,8 @@ def correlation_study(spark: SparkSession, folder: str, start: str = START_MONTH
 
 
 def trend_series(spark: SparkSession, folder: str) -> DataFrame:
-    daily = computed_once(daily_rows(spark, folder))
-    return study.trend_series(daily, rollups.monthly_view(daily))
+    daily = computed_once(daily_rows(spark, folder).select(*_DAILY_FLAT))
+    return study.trend_series(daily, rollups.monthly_totals(daily, by=["unit_code"]))
 
 
 def yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,7 @@ def most_recent_days(spark: SparkSession, folder: str, n: int = 20) -> DataFrame
 
 
 def most_recent_months(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    monthly = monthly_rows(spark, folder).select("unit_code", "month", "new_cases", "new_deaths", "total_doses")
+    monthly = rollups.monthly_totals(daily_rows(spark, folder).select(*_DAILY_FLAT), by=["unit_code"])
     return ordering.most_recent(monthly, "month", n, then=["unit_code"])
 
 

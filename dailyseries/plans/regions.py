@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dailyseries.operators import regions, rollups, study
 from dailyseries.plans.daily import START_MONTH, cleaned_doses, daily_rows
@@ -28,8 +29,15 @@ def monthly_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return state_monthly_rows(spark, folder)
 
 
+def _state_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's daily figures without the doses by type."""
+    daily = daily_rows(spark, folder).select("unit_code", "day", *rollups.DAILY_MEASURES)
+    placed = regions.with_state(daily, tables.units(spark, folder), tables.states(spark, folder))
+    return placed.groupBy("uf", "day").agg(*[F.sum(m).alias(m) for m in rollups.DAILY_MEASURES])
+
+
 def cumulative_by_state(spark: SparkSession, folder: str, start: str = START_MONTH) -> DataFrame:
-    return study.cumulative_view(state_monthly_rows(spark, folder), start, by=["uf"]).drop("breakdown")
+    return study.cumulative_view(rollups.monthly_totals(_state_daily_totals(spark, folder), by=["uf"]), start, by=["uf"])
 
 
 def monthly_doses_by_type_state(spark: SparkSession, folder: str, start: str = START_MONTH) -> DataFrame:
@@ -43,8 +51,8 @@ def correlation_by_state(spark: SparkSession, folder: str, start: str = START_MO
 
 
 def trend_series_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    state_daily = computed_once(state_daily_rows(spark, folder))
-    return study.trend_series(state_daily, regions.monthly_by_state(state_daily), by=["uf"])
+    state_daily = computed_once(_state_daily_totals(spark, folder))
+    return study.trend_series(state_daily, rollups.monthly_totals(state_daily, by=["uf"]), by=["uf"])
 
 
 def dose_type_share_by_month(spark: SparkSession, folder: str) -> DataFrame:

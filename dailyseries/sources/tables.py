@@ -17,27 +17,12 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
-    """Spreads a scan that yields fewer splits than the session's task slots.
-
-    A large feed arrives as many files and row groups and already keeps every
-    slot busy, so this is a no-op there. A small feed stored as one or two row
-    groups would otherwise be parsed by one or two tasks. Rows are spread by a
-    hash of ``keys`` (all columns when omitted): unlike round-robin, hashing
-    needs no sort to stay deterministic when a task is retried.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *(keys or df.columns))
-
-
 def case_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "case_feed"), ["file_id", "line_no"])
+    return read_table(spark, folder, "case_feed")
 
 
 def dose_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "dose_feed"), ["file_id", "line_no"])
+    return read_table(spark, folder, "dose_feed")
 
 
 def feed_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,14 +11,14 @@ def _plan(df) -> str:
 
 
 def test_cleaning_does_not_shuffle(spark, sf_tiny):
-    raw = tables.read_table(spark, sf_tiny, "dose_feed")
+    raw = tables.dose_feed(spark, sf_tiny)
     plan = _plan(cleaning.clean_doses(raw))
     assert "Exchange" not in plan and "PythonUDF" not in plan and "ArrowEval" not in plan
 
 
 def test_consolidation_is_one_shuffle_without_join(spark, sf_tiny):
-    cases = cleaning.clean_cases(tables.read_table(spark, sf_tiny, "case_feed"))
-    doses = cleaning.clean_doses(tables.read_table(spark, sf_tiny, "dose_feed"))
+    cases = cleaning.clean_cases(tables.case_feed(spark, sf_tiny))
+    doses = cleaning.clean_doses(tables.dose_feed(spark, sf_tiny))
     daily = consolidate.consolidate_daily(cases, doses)
     assert "Join" not in daily._jdf.queryExecution().optimizedPlan().toString()
     physical = _plan(daily)

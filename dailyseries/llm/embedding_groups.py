@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailyseries.llm.blocks import compared_in_blocks
 from dailyseries.llm.components import components
-from dailyseries.llm.numbering import numbered
 from dailyseries.llm.vectors import as_matrix, is_usable
 from dailyseries.session import computed_once
 from dailyseries.sources.tables import read_table
@@ -63,17 +63,13 @@ def embedding_groups(embeddings: DataFrame, least_cosine: float = 0.93, tables:
                         yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), rows.column(0), pa.array([own] * len(rows)), rows.column(2)], ["cell", "id", "own", "vector"])
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        a, b = left["id"].to_numpy(), right["id"].to_numpy()
-        links = [np.zeros((2, 0), np.int64)]
-        if len(a) and len(b):
-            x, y = as_matrix(left["vector"]), as_matrix(right["vector"])
-            x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
-            for at in range(0, len(a), block):
-                i, j = np.nonzero(x[at:at + block] @ y.T >= least_cosine)
-                links.append(np.stack([a[at + i], b[j]]))
-        first, second = np.concatenate(links, axis=1)
-        low, high = np.minimum(first, second), np.maximum(first, second)
-        pairs = np.unique(np.stack([low, high])[:, low != high], axis=1)
+        x, y = (as_matrix(side["vector"]) for side in (left, right))
+        x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
+        # Two vectors that both only look into this cell have another cell to meet in, or are not close.
+        near = (x @ y.T >= least_cosine) & (left["own"].to_numpy()[:, None] | right["own"].to_numpy())
+        i, j = np.nonzero(near)
+        a, b = left["id"].to_numpy()[i], right["id"].to_numpy()[j]
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("label"), "embedding").filter("vec_id IS NOT NULL")
@@ -82,19 +78,7 @@ def embedding_groups(embeddings: DataFrame, least_cosine: float = 0.93, tables:
     # Equal vectors are one class, which the smallest vec_id stands for.
     classes = computed_once(rows.filter("vector IS NOT NULL").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     found = computed_once(classes.select("id", "label", "vector").mapInArrow(cells, "cell binary, id long, own boolean, vector array<double>"))
-    return _grouped(rows, classes, computed_once(_in_blocks(found, block, compare).distinct()))
-
-
-def _in_blocks(found: DataFrame, block: int, compare) -> DataFrame:
-    """What ``compare`` gives for the vectors of each cell; a cell of many vectors is compared in pairs of blocks."""
-    placed = numbered(found, "cell", ["id", "own"], "place").withColumn("part", F.floor(F.col("place") / block))
-    parts = placed.groupBy("cell").agg(F.max("part").alias("last"), F.count("*").alias("n"), F.max("own").alias("any")).filter("n > 1 AND any")
-    placed = placed.join(parts.select("cell", "last"), "cell")
-    others = F.explode(F.sequence(F.lit(0).cast("long"), "last"))
-    own = placed.filter("own").select("cell", "part", others.alias("other"), "id", "vector")
-    every = placed.select(F.col("cell").alias("cell"), others.alias("part"), F.col("part").alias("other"), F.col("id").alias("id"), F.col("vector").alias("vector"))
-    keys = ["cell", "part", "other"]
-    return own.groupBy(*keys).cogroup(every.groupBy(*keys)).applyInArrow(compare, "a long, b long")
+    return _grouped(rows, classes, computed_once(compared_in_blocks(found, "cell", ["id", "own"], block, compare, "a long, b long").distinct()))
 
 
 def _grouped(rows: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:

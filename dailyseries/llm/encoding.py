@@ -21,6 +21,10 @@ from dailyseries.llm.words import encode_words, load_tokenizer, split_words, spr
 from dailyseries.sources.tables import read_table
 
 
+# The larger a block, the fewer words are sent for a text.
+BLOCK_BYTES = 16 << 20
+
+
 def _pack_codes(codes: np.ndarray) -> bytes:
     """Word numbers, compressed plane by plane: most high bytes are equal."""
     planes = np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T)
@@ -34,7 +38,7 @@ def _unpack_codes(packed: bytes, n: int) -> np.ndarray:
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block per slice of text. Its key is a hash of its content, so that it is the same if a lost task runs again."""
-    for rows, texts in text_slices(batches):
+    for rows, texts in text_slices(batches, BLOCK_BYTES):
         words, first = split_words(texts)
         doc_ids = rows.column(0)
         key = xxhash.xxh3_64_intdigest(text_bytes(texts)[0].tobytes() + repr(doc_ids.to_pylist()).encode())

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailyseries.llm.words import text_bytes, text_slices
+from dailyseries.llm.words import BYTE_SLICE, text_bytes, text_slices
 from dailyseries.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -68,7 +68,7 @@ def learn(labelled: DataFrame, per_language: int = 2000, contexts: int = 16384,
     ``contexts`` most frequent are kept. Rows with null or empty text or null lang are left out.
     """
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, BYTE_SLICE):
             data, bounds = text_bytes(texts)
             if not len(data):
                 continue
@@ -142,7 +142,7 @@ def predict(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the parameters of learn()
 
     def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, BYTE_SLICE):
             bits = sent.value.score(texts)
             best = bits.argmin(axis=1)
             shares = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000.0))

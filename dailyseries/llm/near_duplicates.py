@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dailyseries.llm.blocks import compared_in_blocks
 from dailyseries.llm.broadcasting import sent_if_small
 from dailyseries.llm.components import components
-from dailyseries.llm.words import text_bytes, text_slices
+from dailyseries.llm.words import BYTE_SLICE, text_bytes, text_slices
 from dailyseries.session import computed_once
 from dailyseries.sources.tables import read_table
 
@@ -100,7 +101,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             continue  # only equal sets are similar
         partitions = differences // 2 + 1
         parts = np.zeros(3 * partitions, np.uint64)
-        np.add.at(parts, (shingles >> np.uint64(20)) % np.uint64(3 * partitions), mixed(shingles))
+        np.add.at(parts, (shingles >> np.uint64(20)) % np.uint64(len(parts)), mixed(shingles))
         parts = parts.reshape(-1, 3)
         pairs = (parts.sum(axis=1, keepdims=True) - parts).reshape(-1)
         out.append(mixed(pairs + mixed(np.arange(len(pairs), dtype=np.uint64) + np.uint64(low << 32))))
@@ -129,36 +130,48 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     Documents without words, or with null text, have no shingles and are alone. Rows without doc_id are left
     out, as are other columns; rows with the same doc_id are one document for its group and each give a row.
     """
+    def key_of(shingles: np.ndarray) -> bytes | None:
+        return np.array([shingles.sum(), mixed(shingles + BASE).sum()], np.uint64).tobytes() if len(shingles) else None
+
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            sizes, keys, signed, seen = [], [], [], set()
-            for shingles in shingle_sets(texts, words):
-                key = np.array([shingles.sum(), mixed(shingles + BASE).sum()], np.uint64).tobytes() if len(shingles) else None
-                sizes.append(len(shingles))
-                keys.append(key)
-                signed.append(None if key is None or key in seen else signatures(shingles, percent).view(np.int64))
-                seen.add(key)  # copies need no signatures of their own
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signed, pa.list_(pa.int64()))],
-                                             ["doc_id", "n_shingles", "key", "signatures"])
+        for rows, texts in text_slices(batches, BYTE_SLICE):
+            found = [(len(x), key_of(x)) for x in shingle_sets(texts, words)]
+            sizes, keys = zip(*found)
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary())], ["doc_id", "n_shingles", "key"])
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for rows, texts in text_slices(batches, BYTE_SLICE):
+            doc_ids, found = [], [np.zeros(0, np.uint64)]
+            for doc_id, shingles in zip(rows.column(0).to_pylist(), shingle_sets(texts, words)):
+                key = key_of(shingles)
+                if key and key not in seen:  # copies need no signatures of their own
+                    found.append(signatures(shingles, percent))
+                    doc_ids.append(np.full(len(found[-1]), doc_id))
+                    seen.add(key)
+            if len(seen) > 100_000:
+                seen.clear()
+            flat = np.concatenate(found).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(np.concatenate([np.zeros(0, np.int64), *doc_ids]))], ["signature", "doc_id"])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, BYTE_SLICE):
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in shingle_sets(texts, words)], pa.binary())], ["doc", "shingles"])
 
     documents = documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
-    summary = computed_once(documents.mapInArrow(summaries, "doc_id long, n_shingles long, key binary, signatures array<long>"))
+    summary = computed_once(documents.mapInArrow(summaries, "doc_id long, n_shingles long, key binary"))
     # Documents with equal sets are one class, which its smallest doc_id stands for.
     classes = computed_once(summary.join(summary.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc")), "key", "left")
                             .select("doc_id", "n_shingles", F.coalesce("doc", "doc_id").alias("doc")))
 
     of_signature = Window.partitionBy("signature")
-    shared = (summary.select("doc_id", F.explode("signatures").alias("signature"))
+    shared = (documents.mapInArrow(signed, "signature long, doc_id long")
               .withColumns({"low": F.min("doc_id").over(of_signature), "high": F.max("doc_id").over(of_signature)})
               .filter("low < high").select("signature", "doc_id"))
     members = computed_once(shared.join(classes.select("doc_id", "doc").distinct(), "doc_id").select("signature", "doc").distinct())
 
     involved = sent_if_small(computed_once(members.select(F.col("doc").alias("doc_id")).distinct()))
-    shingles = computed_once(documents.join(involved, "doc_id", "left_semi").mapInArrow(sets, "doc long, shingles binary").dropDuplicates(["doc"]))
+    shingles = computed_once(documents.join(involved, "doc_id", "left_semi").mapInArrow(sets, "doc long, shingles binary"))
     links = _links(members, shingles, percent)
     found = components(links).select(F.col("id").alias("doc"), "component")
     return classes.join(found, "doc", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc").alias("component_id"))
@@ -167,9 +180,11 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 def _links(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Pairs of similar documents that connect all documents which similar pairs connect."""
     def similar(pairs: DataFrame) -> DataFrame:
-        of = lambda name: shingles.select(F.col("doc").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-        return computed_once(pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_shingles", "b_shingles")
-                             .mapInArrow(_compare(percent), "a long, b long"))
+        # Pairs are short, so they go to the shingles; only shingles that are compared are dealt by the second document.
+        left = shingles.withColumnRenamed("doc", "a").join(sent_if_small(pairs), "a").select("a", "b", F.col("shingles").alias("a_shingles"))
+        right = shingles.join(sent_if_small(pairs.select(F.col("b").alias("doc")).distinct()), "doc", "left_semi")
+        right = right.select(F.col("doc").alias("b"), F.col("shingles").alias("b_shingles"))
+        return computed_once(left.join(right, "b").select("a", "b", "a_shingles", "b_shingles").mapInArrow(_compare(percent), "a long, b long"))
 
     spark = members.sparkSession
     links = compared = spark.createDataFrame([], "a long, b long")
@@ -184,16 +199,43 @@ def _links(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
         pairs = computed_once(pairs)
         new = similar(pairs)
         compared, links = compared.union(pairs), links.union(new)
-        if new.isEmpty():
+        if 10 * new.count() <= pairs.count():
             break
         labels = components(links).select(F.col("id").alias("doc"), "component")
         grouped = (grouped.select("signature", "doc").join(labels, "doc", "left")
                    .select("signature", "doc", F.coalesce("component", "doc").alias("label")))
-    # Few signatures are left, shared by documents that were not similar to the one they met: compare the rest.
-    left, right = (grouped.select("signature", F.col("doc").alias(name), F.col("label").alias(f"{name}_label")) for name in ("a", "b"))
-    rest = (left.join(right, "signature").filter("a > b AND a_label <> b_label").select("a", "b").distinct()
-            .join(compared, ["a", "b"], "left_anti"))
-    return links.union(similar(rest))
+    # What is left mostly shares signatures with documents that it is not similar to. All of these are compared, in blocks.
+    lowest = grouped.select(F.col("doc").alias("a"), F.col("low.doc").alias("b"))
+    bags = components(lowest).select(F.col("id").alias("doc"), F.col("component").alias("bag"))
+    rest = (grouped.select("doc", "label").distinct().join(bags, "doc")
+            .join(shingles, "doc").select("bag", "doc", "label", "shingles"))
+    return links.union(compared_in_blocks(rest, "bag", ["doc"], 512, _linked_labels(percent), "a long, b long"))
+
+
+def _linked_labels(percent: int):
+    """Compares two blocks of documents and returns which of their groups are linked by a similar pair."""
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        sides = [[np.frombuffer(x, np.uint64) for x in side["shingles"].to_pylist()] for side in (left, right)]
+        sizes = [np.array([len(x) for x in side]) for side in sides]
+        flat = [np.concatenate(side) for side in sides]
+        common = np.intersect1d(*flat)
+        shared = np.zeros((len(left), len(right)), np.float32)
+        for at in range(0, len(common), 8192):  # counts stay exact, and memory bounded
+            some, held = common[at:at + 8192], []
+            for values, n in zip(flat, sizes):
+                column = np.minimum(np.searchsorted(some, values), len(some) - 1)
+                hit = some[column] == values
+                matrix = np.zeros((len(n), len(some)), np.float32)
+                matrix[np.repeat(np.arange(len(n)), n)[hit], column[hit]] = 1
+                held.append(matrix)
+            shared += held[0] @ held[1].T
+        a, b = left["label"].to_numpy(), right["label"].to_numpy()
+        similar = 100 * shared.astype(np.int64) >= percent * (sizes[0][:, None] + sizes[1] - shared.astype(np.int64))
+        i, j = np.nonzero(similar & (a[:, None] != b))
+        pairs = np.unique(np.stack([a[i], b[j]]), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return compare
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

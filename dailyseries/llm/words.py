@@ -21,18 +21,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is handled in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+# For work that takes some numbers of 64 bits for each byte.
+BYTE_SLICE = 2 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """The batches in slices of about SLICE_BYTES of text; null texts are empty. A longer text is a slice of its own."""
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The batches in slices of about ``size`` bytes of text; null texts are empty. A longer text is a slice of its own."""
     for batch in batches:
-        texts = pc.fill_null(batch.column(batch.schema.get_field_index(text)), "").cast(pa.large_string())
+        texts = pc.fill_null(batch.column(batch.schema.get_field_index("text")), "").cast(pa.large_string())
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
         first = 0
         while first < len(batch):
             before = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(first, last - first), texts.slice(first, last - first).cast(pa.string())
             first = last
 

@@ -7,11 +7,12 @@ a signature, and similar sets of about equal size share at least one (PartEnum).
 
 Sets that share a signature are compared exactly, but never all with each other: each is compared with one of
 the smallest group it might belong to, and only documents that are still in different groups are looked at again.
+Of these, counts of shingles by cell rule out nearly all that are not similar before whole sets are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from dailyseries.llm.words import BYTE_SLICE, text_bytes, text_slices
 from dailyseries.session import computed_once
 from dailyseries.sources.tables import read_table
 
+BLOCK = 512  # documents compared with each other at once
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that its powers have inverses
 
 
@@ -170,21 +172,31 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
               .filter("low < high").select("signature", "doc_id"))
     members = computed_once(shared.join(classes.select("doc_id", "doc").distinct(), "doc_id").select("signature", "doc").distinct())
 
-    involved = sent_if_small(computed_once(members.select(F.col("doc").alias("doc_id")).distinct()))
-    shingles = computed_once(documents.join(involved, "doc_id", "left_semi").mapInArrow(sets, "doc long, shingles binary"))
-    links = _links(members, shingles, percent)
+    def shingles_of(docs: DataFrame) -> DataFrame:
+        some = sent_if_small(computed_once(docs.select(F.col("doc").alias("doc_id")).distinct()))
+        return documents.join(some, "doc_id", "left_semi").mapInArrow(sets, "doc long, shingles binary").filter("octet_length(shingles) > 0")
+
+    outlines = computed_once(shingles_of(members).mapInArrow(_outlines, "doc long, size long, outline binary"))
+    links = _links(members, outlines, shingles_of, percent)
     found = components(links).select(F.col("id").alias("doc"), "component")
     return classes.join(found, "doc", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc").alias("component_id"))
 
 
-def _links(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _links(members: DataFrame, outlines: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Pairs of similar documents that connect all documents which similar pairs connect."""
+    def both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+        """Adds a column of the rows of both documents to each pair."""
+        for side in ("a", "b"):
+            pairs = pairs.join(rows.select(F.col("doc").alias(side), F.col(column).alias(f"{side}_{column}")), side)
+        return pairs.select("a", "b", f"a_{column}", f"b_{column}")
+
     def similar(pairs: DataFrame) -> DataFrame:
-        # Pairs are short, so they go to the shingles; only shingles that are compared are dealt by the second document.
-        left = shingles.withColumnRenamed("doc", "a").join(sent_if_small(pairs), "a").select("a", "b", F.col("shingles").alias("a_shingles"))
-        right = shingles.join(sent_if_small(pairs.select(F.col("b").alias("doc")).distinct()), "doc", "left_semi")
-        right = right.select(F.col("doc").alias("b"), F.col("shingles").alias("b_shingles"))
-        return computed_once(left.join(right, "b").select("a", "b", "a_shingles", "b_shingles").mapInArrow(_compare(percent), "a long, b long"))
+        # Outlines are short and rule out most pairs; only the others need whole sets.
+        possible = computed_once(both(pairs, outlines.select("doc", F.struct("size", "outline").alias("outline")), "outline")
+                                 .select("a", "b", "a_outline.*", F.col("b_outline.size").alias("b_size"), F.col("b_outline.outline").alias("b_outline"))
+                                 .mapInArrow(_possible_pairs(percent), "a long, b long"))
+        shingles = computed_once(shingles_of(possible.select(F.explode(F.array("a", "b")).alias("doc"))))
+        return computed_once(both(possible, shingles, "shingles").mapInArrow(_compare(percent), "a long, b long"))
 
     spark = members.sparkSession
     links = compared = spark.createDataFrame([], "a long, b long")
@@ -204,36 +216,84 @@ def _links(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
         labels = components(links).select(F.col("id").alias("doc"), "component")
         grouped = (grouped.select("signature", "doc").join(labels, "doc", "left")
                    .select("signature", "doc", F.coalesce("component", "doc").alias("label")))
-    # What is left mostly shares signatures with documents that it is not similar to. All of these are compared, in blocks.
-    lowest = grouped.select(F.col("doc").alias("a"), F.col("low.doc").alias("b"))
-    bags = components(lowest).select(F.col("id").alias("doc"), F.col("component").alias("bag"))
-    rest = (grouped.select("doc", "label").distinct().join(bags, "doc")
-            .join(shingles, "doc").select("bag", "doc", "label", "shingles"))
-    return links.union(compared_in_blocks(rest, "bag", ["doc"], 512, _linked_labels(percent), "a long, b long"))
+    # What is left mostly shares signatures with documents that it is not similar to. Outlines rule nearly all of these out.
+    rest = grouped.select("signature", "doc", "label", F.count("*").over(of_signature).alias("held")).join(outlines, "doc")
+    member = F.struct("doc", "label", "size", "outline")
+    few = (rest.filter(F.col("held") <= BLOCK).groupBy("signature").agg(F.collect_list(member).alias("members")).select("members")
+           .mapInArrow(_possible_in_groups(percent), "a long, b long"))
+    many = compared_in_blocks(rest.filter(F.col("held") > BLOCK).drop("held"), "signature", ["doc"], BLOCK, _possible_in_blocks(percent), "a long, b long")
+    return links.union(similar(computed_once(few.union(many).distinct().join(compared, ["a", "b"], "left_anti"))))
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of each document fall into each of some cells, about eight for a cell.
+
+    The outlines of two sets differ by no more than the sets do. Numbers of cells are powers of two, so a finer outline
+    can be folded to a coarser one.
+    """
+    for batch in batches:
+        sizes, outlines = [], []
+        for x in batch.column(1):
+            x = np.frombuffer(x.as_py(), np.uint64)
+            cells = 1 << max(6, (len(x) // 8).bit_length())
+            counts = np.bincount((x & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+            sizes.append(len(x))
+            outlines.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(outlines, pa.binary())], ["doc", "size", "outline"])
+
+
+def _folded(outlines: list[bytes], cells: int) -> np.ndarray:
+    return np.stack([np.frombuffer(x, np.uint8).reshape(-1, cells).sum(axis=0, dtype=np.int32) for x in outlines])
+
+
+def _possible_pairs(percent: int):
+    """Leaves the pairs whose outlines allow that they are similar."""
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keep = batch.column(2).to_numpy() + batch.column(4).to_numpy(), []
+            for size, a, b in zip(sizes, batch.column(3).to_pylist(), batch.column(5).to_pylist()):
+                a, b = _folded([a], min(len(a), len(b))), _folded([b], min(len(a), len(b)))
+                keep.append(np.abs(a - b).sum() * (100 + percent) <= size * (100 - percent))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    return possible
 
-def _linked_labels(percent: int):
-    """Compares two blocks of documents and returns which of their groups are linked by a similar pair."""
+
+def _met(left: tuple, right: tuple, percent: int) -> np.ndarray:
+    """Pairs from two blocks, in different groups, whose outlines allow that they are similar.
+
+    A block is its documents, their groups, their sizes and their outlines.
+    """
+    cells = min(map(len, left[3] + right[3]))
+    theirs, found = _folded(right[3], cells), [np.zeros((2, 0), np.int64)]
+    for doc, label, size, outline in zip(*left[:3], _folded(left[3], cells)):
+        near = np.abs(theirs - outline).sum(axis=1) * (100 + percent) <= (right[2] + size) * (100 - percent)
+        other = right[0][near & (right[1] != label)]
+        found.append(np.stack([np.maximum(other, doc), np.minimum(other, doc)]))
+    return np.unique(np.concatenate(found, axis=1), axis=1)
+
+
+def _possible_in_blocks(percent: int):
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        sides = [[np.frombuffer(x, np.uint64) for x in side["shingles"].to_pylist()] for side in (left, right)]
-        sizes = [np.array([len(x) for x in side]) for side in sides]
-        flat = [np.concatenate(side) for side in sides]
-        common = np.intersect1d(*flat)
-        shared = np.zeros((len(left), len(right)), np.float32)
-        for at in range(0, len(common), 8192):  # counts stay exact, and memory bounded
-            some, held = common[at:at + 8192], []
-            for values, n in zip(flat, sizes):
-                column = np.minimum(np.searchsorted(some, values), len(some) - 1)
-                hit = some[column] == values
-                matrix = np.zeros((len(n), len(some)), np.float32)
-                matrix[np.repeat(np.arange(len(n)), n)[hit], column[hit]] = 1
-                held.append(matrix)
-            shared += held[0] @ held[1].T
-        a, b = left["label"].to_numpy(), right["label"].to_numpy()
-        similar = 100 * shared.astype(np.int64) >= percent * (sizes[0][:, None] + sizes[1] - shared.astype(np.int64))
-        i, j = np.nonzero(similar & (a[:, None] != b))
-        pairs = np.unique(np.stack([a[i], b[j]]), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+        a, b = _met(*((*(side[c].to_numpy() for c in ("doc", "label", "size")), side["outline"].to_pylist()) for side in (left, right)), percent)
+        return pa.table({"a": a, "b": b})
+
+    return compare
+
+
+def _possible_in_groups(percent: int):
+    """The same for rows that each hold a whole group."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, found = batch.column(0), [np.zeros((2, 0), np.int64)]
+            docs, labels, sizes, outlines = lists.flatten().flatten()
+            docs, labels, sizes, outlines = docs.to_numpy(), labels.to_numpy(), sizes.to_numpy(), outlines.to_pylist()
+            ends = np.cumsum([0, *lists.value_lengths().to_pylist()])
+            for i, j in zip(ends[:-1], ends[1:]):
+                group = docs[i:j], labels[i:j], sizes[i:j], outlines[i:j]
+                found.append(_met(group, group, percent))
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return compare
 

@@ -96,3 +96,20 @@ def test_archives_come_back_whole(spark):
     for i, _, html in pages:
         if i not in (2, 9):
             assert hashlib.sha256(got[i]["payload"]).digest() == hashlib.sha256((html or "").encode()).digest()
+
+
+def test_leftover_candidates_are_compared_in_large_groups_too(spark, monkeypatch):
+    # Made-up chains of documents that each differ a little, and blocks so small that groups take several.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    rng = random.Random(3)
+    docs, words = [], []
+    for i in range(120):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(rng.choice([6, 9, 60, 90]))] if i % 6 == 0 else list(words)
+        words[rng.randrange(len(words))] = f"x{i}"
+        docs.append((i, " ".join(words)))
+    sets = {i: set(zip(*(text.split()[k:] for k in range(2)))) for i, text in docs}
+    links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = groups(sets, links)
+    found = near_duplicates.similar_groups(spark.createDataFrame(docs, "doc_id long, text string"), words=2, percent=80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == want
+    assert len(set(want.values())) < len(want)

@@ -103,30 +103,31 @@ def _freeze(counted, contexts: int, symbols: int) -> LanguageModel:
     size = len(often) + 1
     a, b, c, d = (symbol_of[gram >> shift & 0xFF] for shift in (24, 16, 8, 0))
 
-    def followed(longer: np.ndarray, shape: tuple, at: tuple) -> np.ndarray:
+    triple = (a * size + b) * size + c
+    seen = np.bincount(triple, n)
+    top = np.argsort(-seen, kind="stable")[:min(contexts, np.count_nonzero(seen))]
+    row_of = np.tile(np.arange(size * size, dtype=np.int32), size)
+    row_of[top] = size * size + np.arange(len(top))
+    deep = row_of[triple] >= size * size
+
+    def followed(longer: np.ndarray, shape: tuple, rows: np.ndarray, *at: np.ndarray) -> np.ndarray:
         """Probabilities in a longer context, given those in the context one shorter."""
         counts = np.zeros(shape)
-        np.add.at(counts, at, n)
+        np.add.at(counts, tuple(x[rows] for x in at), n[rows])
         kinds = (counts > 0).sum(-1, keepdims=True)
         total = np.maximum(counts.sum(-1, keepdims=True) + kinds, 1)
         escape = np.where(kinds > 0, kinds / total, 1.0)
         return np.where(counts > 0, counts / total, escape * longer)
 
-    k = len(languages)
-    p = np.full((k, size), 1 / 256)
-    p = followed(p, (k, size), (lang, d))
-    p = followed(p[:, None, :], (k, size, size), (lang, c, d))
-    p = followed(p[:, None, :, :], (k, size, size, size), (lang, b, c, d)).reshape(k, size * size, size)
-    triple = (a * size + b) * size + c
-    seen = np.bincount(triple, n)
-    top = np.argsort(-seen, kind="stable")[:min(contexts, np.count_nonzero(seen))]
-    row_of = np.tile(np.arange(size * size, dtype=np.int32), size)
-    row_of[top] = size * size + np.arange(len(top))
-    deep = row_of[triple] >= size * size
-    lang, d, n = lang[deep], d[deep], n[deep]
-    longest = followed(p[:, top % (size * size)], (k, len(top), size), (lang, row_of[triple[deep]] - size * size, d))
-    lengths = -np.log2(np.concatenate([p, longest], axis=1)) * PER_BIT
-    return LanguageModel(languages, symbol_of, row_of, np.minimum(np.rint(lengths), 65535).astype(np.uint16).reshape(k, -1))
+    lengths = np.zeros((len(languages), (size * size + len(top)) * size), np.uint16)
+    for i in range(len(languages)):  # one at a time, as these tables fill the driver's memory otherwise
+        own = lang == i
+        p = followed(np.full(size, 1 / 256), (size,), own, d)
+        p = followed(p, (size, size), own, c, d)
+        p = followed(p, (size, size, size), own, b, c, d).reshape(size * size, size)
+        longest = followed(p[top % (size * size)], (len(top), size), own & deep, row_of[triple] - size * size, d)
+        lengths[i] = np.minimum(np.rint(-np.log2(np.concatenate([p, longest])) * PER_BIT), 65535).reshape(-1)
+    return LanguageModel(languages, symbol_of, row_of, lengths)
 
 
 def predict(documents: DataFrame, model: LanguageModel | None) -> DataFrame:

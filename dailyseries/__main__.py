@@ -1,11 +1,13 @@
 """Command-line entry point for scheduled runs.
 
     python -m dailyseries refresh TABLES STORE [--format parquet]
+    python -m dailyseries refresh-from-files MANIFEST STORE [--format parquet]
     python -m dailyseries export-monthly TABLES OUT [--start 2020-12]
 
 ``refresh`` cleans both feeds of the TABLES folder, stores the ``cases`` and
 ``doses`` collections in STORE, consolidates them and stores ``daily``; it
-exits non-zero at the first failing step. ``export-monthly`` writes the
+exits non-zero at the first failing step. ``refresh-from-files`` does the same from
+the delivered files that the MANIFEST table lists. ``export-monthly`` writes the
 cumulative monthly table as ';'-separated text. The session comes from
 ``spark-submit`` (master, memory, ``spark.checkpoint.dir``).
 """
@@ -27,6 +29,10 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("tables")
     refresh.add_argument("store")
     refresh.add_argument("--format", default="parquet")
+    from_files = sub.add_parser("refresh-from-files", help="land delivered files, then refresh from them")
+    from_files.add_argument("manifest", help="Parquet table of the files: file_id, kind, uri, encoding")
+    from_files.add_argument("store")
+    from_files.add_argument("--format", default="parquet")
     export = sub.add_parser("export-monthly", help="write the cumulative monthly table as text")
     export.add_argument("tables")
     export.add_argument("out")
@@ -37,6 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         daily = jobs.refresh_collections(spark, args.tables, Store(args.store, args.format))
         print(f"daily rows: {daily.count()}")
+    elif args.command == "refresh-from-files":
+        daily = jobs.refresh_from_files(spark, spark.read.parquet(args.manifest), Store(args.store, args.format))
+        print(f"daily rows: {daily.count()}")
     else:
         rows = jobs.export_monthly_csv(spark, args.tables, args.start, args.out)
         print(f"monthly rows written: {rows.count()}")

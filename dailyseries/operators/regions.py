@@ -8,12 +8,15 @@ large share of the units costs one partial row per task and key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailyseries.functions.dates import period_key
 from dailyseries.operators.ordering import top_n_per_group
-from dailyseries.operators.rollups import rollup_with_breakdown
+from dailyseries.operators.rollups import DAILY_MEASURES, rollup_with_breakdown
+from dailyseries.operators.study import correlate_by
 
 
 def unit_register(units: DataFrame) -> DataFrame:
@@ -111,3 +114,58 @@ def approx_daily_dose_quantiles(daily: DataFrame, units: DataFrame, accuracy: in
         F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("state_id", "month", "n", F.col("_q")[0].alias("median_doses"),
                       F.col("_q")[1].alias("p90_doses"))
+
+
+def state_inhabitants(population: DataFrame, states: DataFrame) -> DataFrame:
+    """Inhabitants per state code."""
+    return population.join(states, ["state_id"]).groupBy("uf").agg(F.sum("inhabitants").alias("inhabitants"))
+
+
+def share_of_inhabitants(value: Column | str) -> Column:
+    """``value`` for each inhabitant; NULL when their number is missing or not positive."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(F.col("inhabitants") > 0, value.cast("double") / F.col("inhabitants"))
+
+
+def incidence(state_daily: DataFrame, inhabitants: DataFrame, days: int = 7, per: int = 100_000) -> DataFrame:
+    """Sums of the ``days`` calendar days up to each day, for every ``per`` inhabitants.
+
+    Days without a row add nothing. A window holds one state's calendar.
+    """
+    recent = Window.partitionBy("uf").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    sums = state_daily.select("uf", "day", *[F.sum(m).over(recent).alias(m) for m in DAILY_MEASURES])
+    names = {"new_cases": "cases_per_100k", "new_deaths": "deaths_per_100k", "total_doses": "doses_per_100k"}
+    return sums.join(inhabitants, ["uf"], "left").select(
+        "uf", "day", *[share_of_inhabitants(F.col(m) * per).alias(name) for m, name in names.items()])
+
+
+LAGGED_PAIRS = (("new_cases", "new_deaths"), ("total_doses", "new_cases"), ("total_doses", "new_deaths"))
+
+
+def lagged_correlations(state_daily: DataFrame, start: str, lags: int = 60,
+                        pairs: Sequence[tuple[str, str]] = LAGGED_PAIRS) -> DataFrame:
+    """Pearson's r of x on a day with y ``lag`` days later, for each state and lag from 0 to ``lags``.
+
+    Only days with a row on both ends count; doses count from the month ``start`` on.
+    """
+    doses = F.when(period_key("day", "month") >= start, F.col("total_doses")).alias("total_doses")
+    earlier = state_daily.select("uf", "day", "new_cases", doses, F.explode(F.sequence(F.lit(0), F.lit(lags))).alias("lag"))
+    later = state_daily.select("uf", "day", *[F.col(m).alias(f"later_{m}") for m in ("new_cases", "new_deaths")])
+    both = earlier.withColumn("day", F.date_add("day", F.col("lag"))).join(later, ["uf", "day"], "left")
+    found = correlate_by(both, ["uf", "lag"], [(x, f"later_{y}") for x, y in pairs])
+    # Rounding can carry a perfect correlation past 1.
+    r = F.when(F.col("r").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r")))
+    return found.select("uf", "x", F.replace("y", F.lit("later_"), F.lit("")).alias("y"), "lag", "n", r.alias("r"))
+
+
+def vaccination_coverage(current_doses: DataFrame, units: DataFrame, states: DataFrame, inhabitants: DataFrame) -> DataFrame:
+    """Courses started, completed and boosted in each state up to each month, and as shares of its inhabitants."""
+    label = F.replace(F.upper(F.regexp_replace("dose_type", r"^\s+|\s+$", "")), F.lit("°"), F.lit("º"))
+    meanings = {"started": ("1º DOSE", "ÚNICA"), "completed": ("2º DOSE", "ÚNICA"), "boosted": ("1º DOSE ADICIONAL",)}
+    monthly = (with_state(current_doses, units, states).withColumn("label", label)
+               .groupBy("uf", period_key("day", "month").alias("month"))
+               .agg(*[F.sum(F.when(F.col("label").isin(*labels), F.col("doses")).otherwise(0)).alias(m) for m, labels in meanings.items()]))
+    so_far = Window.partitionBy("uf").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    totals = monthly.select("uf", "month", *[F.sum(m).over(so_far).alias(m) for m in meanings])
+    return totals.join(inhabitants, ["uf"], "left").select(
+        "uf", "month", *meanings, *[share_of_inhabitants(m).alias(f"{m}_share") for m in meanings])

@@ -83,6 +83,17 @@ def approx_daily_dose_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return regions.approx_daily_dose_quantiles(daily_rows(spark, folder), tables.units(spark, folder))
 
 
+def incidence_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day cases, deaths and doses per 100,000 inhabitants of each state."""
+    inhabitants = regions.state_inhabitants(tables.read_table(spark, folder, "state_population"), tables.states(spark, folder))
+    return regions.incidence(_state_daily_totals(spark, folder), inhabitants)
+
+
+def lagged_correlation_by_state(spark: SparkSession, folder: str, start: str = START_MONTH, lags: int = 60) -> DataFrame:
+    """After how many days deaths follow cases, and both respond to vaccination, in each state."""
+    return regions.lagged_correlations(computed_once(_state_daily_totals(spark, folder)), start, lags)
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 _STATE_CTES = """
@@ -149,3 +160,22 @@ CORRELATION_BY_STATE_SQL = _states(correlation_sql("uf", "monthly_state", "ms_ty
 DOSE_TYPE_SHARE_BY_MONTH_SQL = _states("""
 SELECT m.uf, m.month, e.dose_type, e.doses, CASE WHEN m.total_doses <> 0 THEN e.doses / m.total_doses END AS share
 FROM (SELECT uf, month, total_doses, unnest(breakdown) AS e FROM monthly_state) m""")
+INCIDENCE_BY_STATE_SQL = _states("""
+, people AS (SELECT uf, sum(inhabitants) AS n FROM state_population JOIN states USING (state_id) GROUP BY uf)
+SELECT a.uf, a.day, CASE WHEN max(n) > 0 THEN sum(b.new_cases) * 100000 / max(n) END AS cases_per_100k,
+       CASE WHEN max(n) > 0 THEN sum(b.new_deaths) * 100000 / max(n) END AS deaths_per_100k,
+       CASE WHEN max(n) > 0 THEN sum(b.total_doses) * 100000 / max(n) END AS doses_per_100k
+FROM daily_state a JOIN daily_state b ON b.uf = a.uf AND b.day BETWEEN a.day - 6 AND a.day LEFT JOIN people p ON p.uf = a.uf
+GROUP BY a.uf, a.day""")
+LAGGED_CORRELATION_BY_STATE_SQL = _states(f"""
+, lags AS (SELECT unnest(range(61))::INTEGER AS lag),
+both_days AS (SELECT a.uf, lag, strftime(a.day, '%Y-%m') >= '{START_MONTH}' AS counts, a.new_cases AS c, a.total_doses AS v,
+                     b.new_cases AS later_c, b.new_deaths AS later_d
+              FROM daily_state a CROSS JOIN lags LEFT JOIN daily_state b ON b.uf = a.uf AND b.day = a.day + lag),
+obs AS (SELECT uf, 'new_cases' AS x, 'new_deaths' AS y, lag, c::DOUBLE AS xv, later_d::DOUBLE AS yv FROM both_days
+        UNION ALL SELECT uf, 'total_doses', 'new_cases', lag, CASE WHEN counts THEN v END, later_c FROM both_days
+        UNION ALL SELECT uf, 'total_doses', 'new_deaths', lag, CASE WHEN counts THEN v END, later_d FROM both_days)
+SELECT uf, x, y, lag, regr_count(yv, xv)::BIGINT AS n,
+       CASE WHEN min(xv) FILTER (yv IS NOT NULL) < max(xv) FILTER (yv IS NOT NULL)
+             AND min(yv) FILTER (xv IS NOT NULL) < max(yv) FILTER (xv IS NOT NULL) THEN corr(yv, xv) END AS r
+FROM obs GROUP BY uf, x, y, lag""")

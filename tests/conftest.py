@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import Row, SparkSession
 
-FEED_TABLES = ("states", "units", "feed_files", "case_feed", "dose_feed", "feed_runs")
+FEED_TABLES = ("states", "units", "feed_files", "case_feed", "dose_feed", "feed_runs", "state_population")
 
 
 def data_root() -> str:

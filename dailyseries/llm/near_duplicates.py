@@ -162,9 +162,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     documents = documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
     summary = computed_once(documents.mapInArrow(summaries, "doc_id long, n_shingles long, key binary"))
-    # Documents with equal sets are one class, which its smallest doc_id stands for.
-    classes = computed_once(summary.join(summary.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc")), "key", "left")
-                            .select("doc_id", "n_shingles", F.coalesce("doc", "doc_id").alias("doc")))
+    # Documents with equal sets are one class, which its smallest doc_id stands for. A class may hold a large share of
+    # all documents, so it is dealt over buckets, and only one row for each bucket meets in a task.
+    dealt = summary.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
+    firsts = (dealt.filter("key IS NOT NULL").groupBy("key", "bucket").agg(F.min("doc_id").alias("doc"))
+              .withColumn("doc", F.min("doc").over(Window.partitionBy("key"))))
+    classes = computed_once(dealt.join(firsts, ["key", "bucket"], "left").select("doc_id", "n_shingles", F.coalesce("doc", "doc_id").alias("doc")))
 
     of_signature = Window.partitionBy("signature")
     shared = (documents.mapInArrow(signed, "signature long, doc_id long")

@@ -32,10 +32,10 @@ def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes out passages of 50 words or more that an earlier document has, and documents of which nothing is left."""
-    cleaned = without_repeated_runs(docs)
+    cleaned = without_repeated_runs(docs.withColumn("_length", F.length("text")))
     empty = (F.col("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
     return (cleaned.filter(~F.coalesce(empty, F.lit(False)))
-            .withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+            .withColumn("n_chars", F.when(F.length("text") < F.col("_length"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
 
 

@@ -32,6 +32,36 @@ def test_later_copies_of_runs_go(spark):
     assert line_runs.without_repeated_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_copies_within_lines_go_word_by_word(spark):
+    # Made-up texts: a passage of 54 words set in the middle of lines, and random ones checked by brute force.
+    passage = " ".join(f"p{i}" for i in range(30)) + "\n" + " ".join(f"p{i}" for i in range(30, 54))
+    rows = [(1, f"one two {passage} three"), (2, f"four  five {passage} six\nseven"), (3, f"eight {passage[:-8]}")]
+    got = line_runs.without_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["lines"], r["removed_lines"]) for r in got} == {
+        1: (rows[0][1], 2, 0), 2: ("four  five\nsix\nseven", 3, 0), 3: ("eight", 2, 1)}
+
+    rng = random.Random(5)
+    pool = [rng.choice("abcdefghijklmnop") + rng.choice("xyz") for _ in range(400)]
+    docs = []
+    for i in range(60):
+        words = []
+        for _ in range(rng.choice([1, 3, 6])):
+            at = rng.randrange(380)
+            words += pool[at:at + rng.randrange(4, 30)] + [rng.choice("uvw") for _ in range(rng.choice([0, 2, 15]))]
+        docs.append((i, "".join(w + rng.choice(["\n", " ", " ", " "]) for w in words)))
+    docs += [(60 + i, docs[i][1]) for i in range(5)]
+    first, want = {}, {}
+    for i, text in docs:
+        own, gone = text.split(), set()
+        for n in range(len(own) - 8):
+            doc, at = first.setdefault(tuple(own[n:n + 9]), (i, n))
+            if doc != i or n >= at + 9:
+                gone.update(range(n, n + 9))
+        want[i] = [w for n, w in enumerate(own) if n not in gone]
+    got = line_runs.without_repeated_runs(spark.createDataFrame(docs, "doc_id long, text string"), 9).collect()
+    assert {r["doc_id"]: r["text"].split() for r in got} == want
+
+
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
 def test_similar_documents_match_brute_force(spark, words, percent):
     rng = random.Random(words)

@@ -19,15 +19,31 @@ from dailyseries.session import computed_once, new_work_dir
 from dailyseries.sources.tables import read_table
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """The documents with a doc_id of their own each, in the order of the given ones, which ``_given`` keeps.
+
+    Null ones come last. Of rows equal in doc_id and text one stays. Where doc_id tells all apart, it is used as it is.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn("_given", F.col("doc_id"))
+    ordered = docs.dropDuplicates(["doc_id", "text"]).orderBy(F.col("doc_id").asc_nulls_last(), "text")
+    return computed_once(ordered.withColumn("_given", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()))
+
+
+def _as_given(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.col("_given")).drop("_given")
+
+
 def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not listed; those without doc_id stay."""
+    """The documents whose doc_id is not listed."""
     return docs.join(sent_if_small(computed_once(doc_ids.select("doc_id").distinct())), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are in no language: those with null text or without a letter."""
-    languages = predict(docs, learn(docs))
-    return _without(docs, languages.filter(F.col("lang_pred") == UNKNOWN))
+    own = _told_apart(docs)
+    languages = predict(own, learn(docs))
+    return _as_given(_without(own, languages.filter(F.col("lang_pred") == UNKNOWN)))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +57,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of similar ones."""
-    return _without(docs, similar_groups(docs).filter("doc_id <> component_id"))
+    own = _told_apart(docs)
+    return _as_given(_without(own, similar_groups(own).filter("doc_id <> component_id")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -152,11 +152,11 @@ def fit(own: np.ndarray, first: np.ndarray, good: np.ndarray, turns: int = 150,
     return LineModel(mean, scale, weights[:-4], weights[-4:].reshape(2, 2))
 
 
-def learn(labelled: DataFrame, per_label: int = 2000, longest: int = 500) -> LineModel | None:
-    """Learns from ``doc_id``, ``text`` and ``good`` (1 or 0), each line counting as its document; None without both kinds.
+def learn(documents: DataFrame, labels: DataFrame, per_label: int = 2000, longest: int = 500) -> LineModel | None:
+    """Learns from the documents with a label ``good`` (1 or 0), each line counting as its document; None without both kinds.
 
-    The sample is bounded: about ``per_label`` documents of each label, chosen by a hash of doc_id, of at most
-    ``longest`` lines each. Rows with null or empty text or another label are left out.
+    The sample is bounded: about ``per_label`` labels of each kind, chosen by a hash of doc_id, and only texts of at most
+    ``longest`` lines. Other labels and null or empty texts are left out; of texts or labels that share a doc_id one counts.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, BYTE_SLICE):
@@ -166,16 +166,18 @@ def learn(labelled: DataFrame, per_label: int = 2000, longest: int = 500) -> Lin
             lists = pa.ListArray.from_arrays(pa.array(first * FEATURES, pa.int32()), pa.array(own.reshape(-1)))
             yield pa.RecordBatch.from_arrays([rows.column(0), lists], ["good", "lines"])
 
-    feeds = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
-    labelled = labelled.select("doc_id", "text", F.col("good").cast("int").alias("good")).filter(
-        F.col("good").isin(0, 1) & (F.col("text") != "") & (feeds < longest))
-    counts = {r["good"]: r["count"] for r in labelled.groupBy("good").count().collect()}
+    labels = labels.select("doc_id", F.col("good").cast("int").alias("good")).filter(F.col("good").isin(0, 1))
+    counts = {r["good"]: r["count"] for r in labels.groupBy("good").count().collect()}
     if len(counts) < 2:
         return None
     luck = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = labelled.filter(luck < F.when(F.col("good") == 1, per_label / counts[1]).otherwise(per_label / counts[0]))
+    chosen = (labels.filter(luck < F.when(F.col("good") == 1, per_label / counts[1]).otherwise(per_label / counts[0]))
+              .groupBy("doc_id").agg(F.max("good").alias("good")))
+    feeds = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    texts = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter((F.col("text") != "") & (feeds < longest))
+             .groupBy("doc_id").agg(F.max("good").alias("good"), F.min("text").alias("text")))
     # The order of rows must not matter, so that every run gives the same weights.
-    rows = sorted(((r["lines"], r["good"]) for r in chosen.select("good", "text").mapInArrow(features, "good int, lines array<double>").collect()))
+    rows = sorted((r["lines"], r["good"]) for r in texts.select("good", "text").mapInArrow(features, "good int, lines array<double>").collect())
     if len({good for _, good in rows}) < 2:
         return None
     n = [len(lines) // FEATURES for lines, _ in rows]
@@ -215,6 +217,6 @@ def document_quality(spark: SparkSession, folder: str, least: float = 0.3) -> Da
     """The quality of every document, learned from the labelled ones that are not held out."""
     documents = read_table(spark, folder, "documents", ["doc_id", "text"])
     labels = read_table(spark, folder, "labels", ["doc_id", F.col("quality").alias("good")]).filter("good IS NOT NULL").filter(~held_out())
-    model = learn(documents.join(labels, "doc_id"))
+    model = learn(documents, labels)
     return document_scores(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"), "lines", "bad_lines")

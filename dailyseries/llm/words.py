@@ -13,6 +13,7 @@ words of a text.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is handled in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
 # For work that takes some numbers of 64 bits for each byte.
 BYTE_SLICE = 2 << 20
 
@@ -94,9 +95,10 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def encode_words(tokenizer, words: list[str]) -> list[bytes]:
-    """The ids of each word as little-endian 32-bit integers."""
-    return [np.array(x.ids, "<i4").tobytes() for x in tokenizer.encode_batch(words, add_special_tokens=False)]
+def encode_words(tokenizer, words: list[str], at_once: int = 4096) -> list[bytes]:
+    """The ids of each word as 32-bit integers. What else the tokenizer returns is kept for few words at once."""
+    return [array("i", x.ids).tobytes() for i in range(0, len(words), at_once)
+            for x in tokenizer.encode_batch(words[i:i + at_once], add_special_tokens=False)]
 
 
 class TextEncoder:

@@ -29,7 +29,7 @@ def monthly_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return state_monthly_rows(spark, folder)
 
 
-def _state_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+def state_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's daily figures without the doses by type."""
     daily = daily_rows(spark, folder).select("unit_code", "day", *rollups.DAILY_MEASURES)
     placed = regions.with_state(daily, tables.units(spark, folder), tables.states(spark, folder))
@@ -37,7 +37,7 @@ def _state_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cumulative_by_state(spark: SparkSession, folder: str, start: str = START_MONTH) -> DataFrame:
-    return study.cumulative_view(rollups.monthly_totals(_state_daily_totals(spark, folder), by=["uf"]), start, by=["uf"])
+    return study.cumulative_view(rollups.monthly_totals(state_daily_totals(spark, folder), by=["uf"]), start, by=["uf"])
 
 
 def monthly_doses_by_type_state(spark: SparkSession, folder: str, start: str = START_MONTH) -> DataFrame:
@@ -51,7 +51,7 @@ def correlation_by_state(spark: SparkSession, folder: str, start: str = START_MO
 
 
 def trend_series_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    state_daily = computed_once(_state_daily_totals(spark, folder))
+    state_daily = computed_once(state_daily_totals(spark, folder))
     return study.trend_series(state_daily, rollups.monthly_totals(state_daily, by=["uf"]), by=["uf"])
 
 
@@ -86,12 +86,12 @@ def approx_daily_dose_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def incidence_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day cases, deaths and doses per 100,000 inhabitants of each state."""
     inhabitants = regions.state_inhabitants(tables.read_table(spark, folder, "state_population"), tables.states(spark, folder))
-    return regions.incidence(_state_daily_totals(spark, folder), inhabitants)
+    return regions.incidence(state_daily_totals(spark, folder), inhabitants)
 
 
 def lagged_correlation_by_state(spark: SparkSession, folder: str, start: str = START_MONTH, lags: int = 60) -> DataFrame:
     """After how many days deaths follow cases, and both respond to vaccination, in each state."""
-    return regions.lagged_correlations(computed_once(_state_daily_totals(spark, folder)), start, lags)
+    return regions.lagged_correlations(computed_once(state_daily_totals(spark, folder)), start, lags)
 
 
 # Reference SQL (DuckDB) for the jobs above.
@@ -120,54 +120,54 @@ monthly_state AS (
 """
 
 
-def _states(query: str) -> str:
+def state_query(query: str) -> str:
     return with_feeds(_STATE_CTES.replace("\n, register AS", "WITH register AS", 1) + query)
 
 
-DAILY_BY_STATE_SQL = _states("SELECT uf, day, new_cases, new_deaths, total_doses, breakdown, units FROM daily_state")
-MONTHLY_BY_STATE_SQL = _states("SELECT uf, month, new_cases, new_deaths, total_doses, breakdown FROM monthly_state")
-CUMULATIVE_BY_STATE_SQL = _states(f"""
+DAILY_BY_STATE_SQL = state_query("SELECT uf, day, new_cases, new_deaths, total_doses, breakdown, units FROM daily_state")
+MONTHLY_BY_STATE_SQL = state_query("SELECT uf, month, new_cases, new_deaths, total_doses, breakdown FROM monthly_state")
+CUMULATIVE_BY_STATE_SQL = state_query(f"""
 SELECT uf, month, new_cases, new_deaths, total_doses, sum(total_doses) OVER w AS cum_doses,
        sum(new_cases) OVER w AS cum_cases, sum(new_deaths) OVER w AS cum_deaths
 FROM monthly_state WHERE month >= '{START_MONTH}' WINDOW w AS (PARTITION BY uf ORDER BY month)""")
-MONTHLY_DOSES_BY_TYPE_STATE_SQL = _states(f"""
+MONTHLY_DOSES_BY_TYPE_STATE_SQL = state_query(f"""
 SELECT uf, month, dose_type, doses, sum(doses) OVER (PARTITION BY uf, dose_type ORDER BY month) AS cum_type_doses
 FROM ms_types WHERE month >= '{START_MONTH}'""")
-TREND_SERIES_BY_STATE_SQL = _states("""
+TREND_SERIES_BY_STATE_SQL = state_query("""
 SELECT uf, 'day' AS grain, strftime(day, '%Y-%m-%d') AS period, m.measure, m.value FROM daily_state,
   LATERAL (VALUES ('new_cases', new_cases), ('new_deaths', new_deaths), ('total_doses', total_doses)) m(measure, value)
 UNION ALL
 SELECT uf, 'month', month, m.measure, m.value FROM monthly_state,
   LATERAL (VALUES ('new_cases', new_cases), ('new_deaths', new_deaths), ('total_doses', total_doses)) m(measure, value)""")
-MUNICIPALITY_MONTHLY_TOTALS_SQL = _states("""
+MUNICIPALITY_MONTHLY_TOTALS_SQL = state_query("""
 SELECT r.u.state_id AS state_id, r.u.municipality AS municipality, strftime(d.day, '%Y-%m') AS month,
        sum(d.new_cases)::BIGINT AS new_cases, sum(d.new_deaths)::BIGINT AS new_deaths,
        sum(d.total_doses)::BIGINT AS total_doses, count(DISTINCT d.unit_code) AS units
 FROM daily d JOIN register r ON r.unit_code = d.unit_code GROUP BY ALL""")
-TOP_UNITS_BY_DOSES_SQL = _states("""
+TOP_UNITS_BY_DOSES_SQL = state_query("""
 SELECT uf, rank, unit_code, unit_name, total_doses FROM (
   SELECT s.uf, CAST(row_number() OVER (PARTITION BY s.uf ORDER BY t.total_doses DESC, t.unit_code) AS INTEGER) AS rank,
          t.unit_code, r.u.unit_name AS unit_name, t.total_doses
   FROM (SELECT unit_code, sum(total_doses)::BIGINT AS total_doses FROM daily GROUP BY unit_code) t
   JOIN register r ON r.unit_code = t.unit_code JOIN states s ON s.state_id = r.u.state_id) WHERE rank <= 10""")
-DOSE_TYPE_FIRST_SEEN_SQL = _states("""
+DOSE_TYPE_FIRST_SEEN_SQL = state_query("""
 SELECT s.uf, d.dose_type, min(d.day) AS first_day, max(d.day) AS last_day, count(DISTINCT d.unit_code) AS units
 FROM clean_doses d JOIN register r ON r.unit_code = d.unit_code JOIN states s ON s.state_id = r.u.state_id
 WHERE d.day IS NOT NULL AND d.dose_type IS NOT NULL GROUP BY ALL""")
 
 
-CORRELATION_BY_STATE_SQL = _states(correlation_sql("uf", "monthly_state", "ms_types"))
-DOSE_TYPE_SHARE_BY_MONTH_SQL = _states("""
+CORRELATION_BY_STATE_SQL = state_query(correlation_sql("uf", "monthly_state", "ms_types"))
+DOSE_TYPE_SHARE_BY_MONTH_SQL = state_query("""
 SELECT m.uf, m.month, e.dose_type, e.doses, CASE WHEN m.total_doses <> 0 THEN e.doses / m.total_doses END AS share
 FROM (SELECT uf, month, total_doses, unnest(breakdown) AS e FROM monthly_state) m""")
-INCIDENCE_BY_STATE_SQL = _states("""
+INCIDENCE_BY_STATE_SQL = state_query("""
 , people AS (SELECT uf, sum(inhabitants) AS n FROM state_population JOIN states USING (state_id) GROUP BY uf)
 SELECT a.uf, a.day, CASE WHEN max(n) > 0 THEN sum(b.new_cases) * 100000 / max(n) END AS cases_per_100k,
        CASE WHEN max(n) > 0 THEN sum(b.new_deaths) * 100000 / max(n) END AS deaths_per_100k,
        CASE WHEN max(n) > 0 THEN sum(b.total_doses) * 100000 / max(n) END AS doses_per_100k
 FROM daily_state a JOIN daily_state b ON b.uf = a.uf AND b.day BETWEEN a.day - 6 AND a.day LEFT JOIN people p ON p.uf = a.uf
 GROUP BY a.uf, a.day""")
-LAGGED_CORRELATION_BY_STATE_SQL = _states(f"""
+LAGGED_CORRELATION_BY_STATE_SQL = state_query(f"""
 , lags AS (SELECT unnest(range(61))::INTEGER AS lag),
 both_days AS (SELECT a.uf, lag, strftime(a.day, '%Y-%m') >= '{START_MONTH}' AS counts, a.new_cases AS c, a.total_doses AS v,
                      b.new_cases AS later_c, b.new_deaths AS later_d

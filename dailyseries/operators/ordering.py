@@ -14,11 +14,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dailyseries.session import computed_once
+
+
+def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """All rows with their position under ``order``, from 1, as a 64-bit number.
+
+    The rows are sorted over all tasks and numbered within each; a range begins where the one before ends. Only the
+    number of rows in each range meets in one place.
+    """
+    within = 33  # monotonically_increasing_id has the row's place in its partition in the low bits
+    ranges = computed_once(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ranges = ranges.withColumn("_range", F.shiftright("_id", within))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    begins = ranges.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_id") - F.shiftleft(F.col("_range"), within) + F.col("_before") + 1
+    return ranges.join(F.broadcast(begins), ["_range"]).select(place.alias(name), *df.columns)  # one row per partition
+
 
 def _number(df: DataFrame, order: Sequence[Column], n: int | None, name: str) -> DataFrame:
-    top = df.orderBy(*order)
-    if n is not None:
-        top = top.limit(n)
+    if n is None:
+        return numbered(df, order, name)
+    top = df.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(name), "*")
 
 

@@ -106,6 +106,11 @@ def first_days(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
     return ordering.chronological(daily_rows(spark, folder).select(*_DAILY_FLAT), "day", n, then=["unit_code"])
 
 
+def days_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """All daily rows with their place in time, for readers that page through the whole table."""
+    return ordering.chronological(daily_rows(spark, folder).select(*_DAILY_FLAT), "day", then=["unit_code"])
+
+
 def most_recent_days(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     return ordering.most_recent(daily_rows(spark, folder).select(*_DAILY_FLAT), "day", n, then=["unit_code"])
 
@@ -180,6 +185,8 @@ SELECT *, format('{:,}', total_cases) AS total_cases_text, format('{:,}', total_
        format('{:,}', total_doses) AS total_doses_text FROM t""")
 LATEST_DAY_SQL = with_feeds("SELECT unit_code, max(day) AS latest_day FROM daily GROUP BY unit_code")
 LATEST_DAY_ROWS_SQL = with_feeds("SELECT * FROM daily WHERE day = (SELECT max(day) FROM daily)")
+DAYS_IN_ORDER_SQL = with_feeds("""
+SELECT row_number() OVER (ORDER BY day, unit_code) AS position, unit_code, day, new_cases, new_deaths, total_doses FROM daily""")
 FIRST_DAYS_SQL = with_feeds("""
 SELECT CAST(row_number() OVER (ORDER BY day, unit_code) AS INTEGER) AS position, unit_code, day, new_cases,
        new_deaths, total_doses FROM daily ORDER BY day, unit_code LIMIT 30""")

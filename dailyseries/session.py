@@ -8,6 +8,7 @@ folder of its own, so the same code runs unchanged in tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -52,12 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    if not _is_local(spark):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="dailyseries-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if spark.sparkContext.getCheckpointDir() is None:
+        if not _is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dailyseries-"))
+    # The setting itself is fixed once a session runs, so the folder is kept in its context.
+    return re.sub("^file:/+", "/", spark.sparkContext.getCheckpointDir())
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

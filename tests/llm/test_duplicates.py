@@ -128,6 +128,23 @@ def test_archives_come_back_whole(spark):
             assert hashlib.sha256(got[i]["payload"]).digest() == hashlib.sha256((html or "").encode()).digest()
 
 
+def test_rows_that_share_a_page_id_each_have_a_record(spark):
+    # Made-up pages, repeated ones among them.
+    a, b = "a" * 200, "b" * 40_000
+    cases = {
+        ((1, a), (1, a), (2, a)): [(1, "response", None), (1, "revisit", 1), (2, "revisit", 1)],
+        ((1, a), (2, a), (2, b)): [(1, "response", None), (2, "response", None), (2, "revisit", 1)],
+        ((1, b), (1, b + "x"), (2, None), (2, "")): [(1, "response", None), (1, "response", None), (2, "response", None), (2, "response", None)],
+        (): []}
+    for pages, want in cases.items():
+        folder = new_work_dir(spark, "test-pages")
+        spark.createDataFrame([(i, None, html) for i, html in pages], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+        rows = web_archive.archived_pages(spark, folder).collect()
+        assert sorted(((r["page_id"], r["record_type"], r["refers_to"]) for r in rows), key=str) == want
+        assert sorted((r["page_id"], r["payload_digest"], r["payload_bytes"]) for r in rows) == sorted(
+            (i, hashlib.sha256((html or "").encode()).hexdigest(), len(html or "")) for i, html in pages)
+
+
 def test_leftover_candidates_are_compared_in_large_groups_too(spark, monkeypatch):
     # Made-up chains of documents that each differ a little, and blocks so small that groups take several.
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)

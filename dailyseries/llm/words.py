@@ -107,7 +107,7 @@ class TextEncoder:
     ``remembered`` bounds the words kept; beyond it the memory starts anew, which changes no result.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         self.tokenizer, self.remembered, self.known = load_tokenizer(path), remembered, {}
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +123,10 @@ class TextEncoder:
             ids[i] = x
             if often[i]:
                 self.known[distinct[i]] = x
-        return spread_ids(ids, words.indices, first)
+        out = spread_ids(ids, words.indices, first)
+        # Python workers stay for later tasks, and what they keep is missing there.
+        pa.default_memory_pool().release_unused()
+        return out
 
 
 def spread_ids(ids: list[bytes], codes: pa.Array, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is handled in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 8 << 20
 # For work that takes some numbers of 64 bits for each byte.
 BYTE_SLICE = 2 << 20
 
@@ -38,6 +38,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(first, last - first), texts.slice(first, last - first).cast(pa.string())
             first = last
+    # Python workers stay for later tasks, and what they keep is missing there.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +109,7 @@ class TextEncoder:
     ``remembered`` bounds the words kept; beyond it the memory starts anew, which changes no result.
     """
 
-    def __init__(self, path: str, remembered: int = 200_000):
+    def __init__(self, path: str, remembered: int = 500_000):
         self.tokenizer, self.remembered, self.known = load_tokenizer(path), remembered, {}
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,10 +125,7 @@ class TextEncoder:
             ids[i] = x
             if often[i]:
                 self.known[distinct[i]] = x
-        out = spread_ids(ids, words.indices, first)
-        # Python workers stay for later tasks, and what they keep is missing there.
-        pa.default_memory_pool().release_unused()
-        return out
+        return spread_ids(ids, words.indices, first)
 
 
 def spread_ids(ids: list[bytes], codes: pa.Array, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -48,11 +48,13 @@ def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes out passages of 50 words or more that an earlier document has, and documents of which nothing is left."""
-    cleaned = without_repeated_runs(docs.withColumn("_length", F.length("text")))
+    own = {name: f"_own_{name}" for name in ("lines", "removed_lines") if name in docs.columns}  # would be replaced by counts
+    cleaned = without_repeated_runs(docs.withColumnsRenamed(own).withColumn("_length", F.length("text")))
     empty = (F.col("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
-    return (cleaned.filter(~F.coalesce(empty, F.lit(False)))
-            .withColumn("n_chars", F.when(F.length("text") < F.col("_length"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+    kept = cleaned.filter(~F.coalesce(empty, F.lit(False))).drop("lines", "removed_lines").withColumnsRenamed({b: a for a, b in own.items()})
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(F.length("text") < F.col("_length"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return kept.select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

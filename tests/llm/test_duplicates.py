@@ -114,6 +114,16 @@ def test_best_matches_are_exact(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_matches_of_repeated_and_empty_vectors(spark):
+    # Made-up vectors: one id for equal and for different rows, and vectors without components.
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [2.0, 0.0]), (1, [3.0, 1.0]), (2, []), (3, []), (4, None), (None, [9.0, 9.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in nearest.best_matches(df, df.where("vec_id IN (0, 2)"), 2).collect())
+    unit = 1024 * 1024
+    assert got == sorted([(0, 1, 1, 3 * unit), (0, 2, 0, 2 * unit)] * 2 + [(0, 1, 1, 6 * unit), (0, 2, 0, 2 * unit), (2, 1, 3, 0)])
+    assert nearest.best_matches(df.where("false"), df.where("false")).count() == 0
+
+
 def test_archives_come_back_whole(spark):
     # Made-up pages: equal payloads, short ones, and one that takes several segments and chunks.
     long = "é<p>\r\n\r\n0\r\n" * 3000

@@ -27,3 +27,12 @@ def test_length_follows_a_passage_cut_within_a_line(spark):
     rows = [(1, f"a {shared} b", 0), (2, f"c {shared} d", 0), (3, shared, 0)]
     got = corpus_pipeline.remove_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
     assert sorted(tuple(r) for r in got.collect()) == [(1, rows[0][1], 0), (2, "c d", 3)]
+
+
+def test_columns_named_like_line_counts_stay(spark):
+    # Made-up texts that share 60 words.
+    shared = " ".join(f"s{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, f"a {shared}", "x"), (2, f"b {shared}", "y")], "doc_id long, text string, lines string")
+    got = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(tuple(r) for r in got.collect()) == [(1, f"a {shared}", "x"), (2, "b", "y")]

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailyseries.session import computed_once
-
 
 def numbered(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """``df`` with a column ``name`` that counts 0, 1, 2, ... without gaps within each value of ``group``.
@@ -23,17 +21,3 @@ def numbered(df: DataFrame, group: str, order: list[str], name: str) -> DataFram
     return (dealt.withColumn("_within", within).join(begins, [group, "_bucket"])
             .withColumn(name, F.col("_first") + F.col("_within"))
             .select(*df.columns, name))
-
-
-def laid_out(df: DataFrame, order: list[str], length: str, name: str) -> DataFrame:
-    """``df`` with a column ``name``: the sum of ``length`` over all rows before this one in ``order``, which tells rows apart.
-
-    Rows are sorted into ranges, summed there, and each range begins where the one before ends, so only one sum
-    per range meets in a task.
-    """
-    ranged = computed_once(df.orderBy(*order).withColumn("_range", F.spark_partition_id()))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    begins = ranged.groupBy("_range").agg(F.sum(length).alias("_sum")).select("_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_first"))
-    within = F.sum(length).over(Window.partitionBy("_range").orderBy(*order)) - F.col(length)
-    return (ranged.withColumn("_within", within).join(F.broadcast(begins), "_range")
-            .select(*df.columns, (F.col("_first") + F.col("_within")).cast("long").alias(name)))

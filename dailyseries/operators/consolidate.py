@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailyseries.operators.cleaning import group_placed, placed
@@ -85,6 +85,27 @@ def consolidate_daily(cases: DataFrame, doses: DataFrame, by: Sequence[str] = ("
         F.when(F.size("_entries") > 0, F.sort_array("_entries")).otherwise(placeholder_breakdown()).alias("breakdown"))
 
 
+def dose_type_days(cases: DataFrame, doses: DataFrame, by: Sequence[str] = ("unit_code",)) -> DataFrame:
+    """The consolidated days as flat rows, for rollups by dose type.
+
+    Every case day has one row with its measures and ``days`` = 1, and one row
+    for each dose type with the sum of its doses; a day without doses carries
+    type '' and 0 doses on its first row. No list is built and both feeds are
+    summed before they are shuffled, so a series that reports many lines a day
+    costs no more than its number of dose types.
+    """
+    dose_type = F.coalesce(F.col("dose_type"), F.lit(NO_DOSES_TYPE))
+    given = group_placed(doses.withColumn("dose_type", dose_type), by, F.sum("doses").alias("doses"), extra=["dose_type"])
+    measured = case_days(cases, by).select(*by, "day", "new_cases", "new_deaths", F.lit(1).cast("bigint").alias("days"))
+    day = Window.partitionBy(*by, "day")
+    rows = (measured.unionByName(given, allowMissingColumns=True)
+            .withColumns({"_cases": F.count("days").over(day), "_doses": F.count("doses").over(day)})
+            .where("_cases > 0"))
+    bare = F.col("_doses") == 0
+    return rows.withColumns({"dose_type": F.when(bare, NO_DOSES_TYPE).otherwise(F.col("dose_type")),
+                             "doses": F.when(bare, F.lit(0)).otherwise(F.col("doses"))}).drop("_cases", "_doses")
+
+
 def align_series(spine: DataFrame, detail: DataFrame, on: Sequence[str],
                  defaults: dict | None = None) -> DataFrame:
     """Left join of a spine to its detail rows, one-to-many, with defaults for unmatched rows."""

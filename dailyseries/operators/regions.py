@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dailyseries.functions.dates import period_key
 from dailyseries.operators.ordering import top_n_per_group
-from dailyseries.operators.rollups import DAILY_MEASURES, rollup_with_breakdown
+from dailyseries.operators.rollups import DAILY_MEASURES, rollup_types, rollup_with_breakdown
 from dailyseries.operators.study import correlate_by
 
 
@@ -41,12 +41,18 @@ def with_state(df: DataFrame, units: DataFrame, states: DataFrame, columns=("uf"
     return df.join(register, ["unit_code"])
 
 
+def _state_days(rolled: DataFrame) -> DataFrame:
+    return rolled.select("uf", F.col("_period").alias("day"), "new_cases", "new_deaths", "total_doses", "breakdown", "units")
+
+
 def daily_by_state(daily: DataFrame, units: DataFrame, states: DataFrame) -> DataFrame:
     """One row per state and day: summed measures, dose list re-summed by type, and reporting units."""
-    rows = with_state(daily, units, states)
-    out = rollup_with_breakdown(rows, ["uf"], F.col("day"), row_count="units")
-    return out.select("uf", F.col("_period").alias("day"), "new_cases", "new_deaths", "total_doses",
-                      "breakdown", "units")
+    return _state_days(rollup_with_breakdown(with_state(daily, units, states), ["uf"], F.col("day"), row_count="units"))
+
+
+def daily_types_by_state(type_days: DataFrame, units: DataFrame, states: DataFrame) -> DataFrame:
+    """``daily_by_state`` from flat rows by dose type."""
+    return _state_days(rollup_types(with_state(type_days, units, states), ["uf"], F.col("day"), row_count="units"))
 
 
 def monthly_by_state(state_daily: DataFrame) -> DataFrame:

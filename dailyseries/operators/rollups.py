@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailyseries.functions.dates import period_key
-from dailyseries.functions.text import format_count
-from dailyseries.operators.nested import sorted_entries
+from dailyseries.functions.text import breakdown_entry, format_count
 
 DAILY_MEASURES = ("new_cases", "new_deaths", "total_doses")
 
@@ -88,20 +87,37 @@ def rollup_with_breakdown(df: DataFrame, keys: Sequence[str], period,
     measures ride on its first entry so they are counted once. ``row_count``
     names an optional column counting the source rows.
     """
-    entries = df.select(*keys, period.alias("_period"), *measures,
-                        F.posexplode(breakdown).alias("_pos", "_entry"))
     first = F.col("_pos") == 0
-    counted = [*measures, "_rows"] if row_count else list(measures)
-    per_type = (entries.withColumn("_rows", F.lit(1).cast("bigint"))
-                .groupBy(*keys, "_period", F.col("_entry.dose_type").alias("dose_type"))
-                .agg(F.sum("_entry.doses").alias("doses"),
-                     *[F.sum(F.when(first, F.col(m))).alias(m) for m in counted]))
+    entries = (df.select(*keys, period.alias("_period"), *measures, F.posexplode(breakdown).alias("_pos", "_entry"))
+               .select(*keys, "_period", *[F.when(first, F.col(m)).alias(m) for m in measures],
+                       F.when(first, F.lit(1).cast("bigint")).alias("days"), "_entry.*"))
+    return rollup_types(entries, keys, F.col("_period"), measures, breakdown, row_count)
+
+
+def rollup_types(rows: DataFrame, keys: Sequence[str], period,
+                 measures: Sequence[str] = ("new_cases", "new_deaths"),
+                 breakdown: str = "breakdown", row_count: str | None = None) -> DataFrame:
+    """``rollup_with_breakdown`` for flat rows of measures, ``days``, ``dose_type`` and ``doses``.
+
+    Measures and ``days`` stand on one row of each day and are NULL on its
+    others. Rows without a dose type add nothing to the list.
+    """
+    counted = [*measures, "days"] if row_count else list(measures)
+    per_type = (rows.groupBy(*keys, period.alias("_period"), "dose_type")
+                .agg(*[F.sum(m).alias(m) for m in ("doses", *counted)]))
     zero = F.lit(0).cast("bigint")
+    entry = F.when(F.col("dose_type").isNotNull(), breakdown_entry("dose_type", "doses"))
     out = (per_type.groupBy(*keys, "_period")
            .agg(*[F.coalesce(F.sum(m), zero).alias(m) for m in counted],
                 F.sum("doses").alias("total_doses"),
-                sorted_entries("dose_type", "doses").alias(breakdown)))
-    return out.withColumnRenamed("_rows", row_count) if row_count else out
+                F.sort_array(F.collect_list(entry)).alias(breakdown)))
+    return out.withColumnRenamed("days", row_count) if row_count else out
+
+
+def monthly_types_view(type_days: DataFrame, by: Sequence[str] = ("unit_code",)) -> DataFrame:
+    """``monthly_view`` from flat rows by dose type."""
+    out = rollup_types(type_days, by, period_key("day", "month"))
+    return out.select(*by, F.col("_period").alias("month"), "new_cases", "new_deaths", "total_doses", "breakdown")
 
 
 def monthly_view(daily: DataFrame, by: Sequence[str] = ("unit_code",), day: str = "day") -> DataFrame:

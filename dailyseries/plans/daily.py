@@ -34,8 +34,13 @@ def daily_rows(spark: SparkSession, folder: str) -> DataFrame:
     return consolidate.consolidate_daily(cleaned_cases(spark, folder), cleaned_doses(spark, folder))
 
 
+def dose_type_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily rows flat, with doses summed by type: what rollups by dose type start from."""
+    return consolidate.dose_type_days(cleaned_cases(spark, folder), cleaned_doses(spark, folder))
+
+
 def monthly_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.monthly_view(daily_rows(spark, folder))
+    return rollups.monthly_types_view(dose_type_days(spark, folder))
 
 
 def _stored(spark: SparkSession, df: DataFrame, store: Store | None, name: str, schema) -> DataFrame:

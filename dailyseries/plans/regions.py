@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.operators import regions, rollups, study
-from dailyseries.plans.daily import START_MONTH, cleaned_doses, daily_rows
+from dailyseries.plans.daily import START_MONTH, cleaned_doses, daily_rows, dose_type_days
 from dailyseries.plans.reference_sql import correlation_sql, with_feeds
 from dailyseries.session import computed_once
 from dailyseries.sources import tables
 
 
 def state_daily_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return regions.daily_by_state(daily_rows(spark, folder), tables.units(spark, folder),
-                                  tables.states(spark, folder))
+    return regions.daily_types_by_state(dose_type_days(spark, folder), tables.units(spark, folder),
+                                        tables.states(spark, folder))
 
 
 def state_monthly_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,3 +78,11 @@ def test_monthly_list_adds_up(feeds):
     monthly = rollups.monthly_view(consolidate.consolidate_daily(*feeds))
     for r in monthly.collect():
         assert sum(e["doses"] for e in r["breakdown"]) == r["total_doses"]
+
+
+def test_flat_days_roll_up_like_daily_rows(feeds):
+    flat = consolidate.dose_type_days(*feeds)
+    from_lists = rollups.monthly_view(consolidate.consolidate_daily(*feeds))
+    assert sorted(map(tuple, rollups.monthly_types_view(flat).collect())) == sorted(map(tuple, from_lists.collect()))
+    per_day = flat.groupBy("unit_code", "day").agg({"days": "sum"}).collect()
+    assert per_day and all(r[2] == 1 for r in per_day)

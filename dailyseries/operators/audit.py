@@ -14,6 +14,7 @@ from dailyseries.functions.counts import is_present, valid_count
 from dailyseries.functions.dates import parse_case_day, parse_dose_day
 from dailyseries.operators.cleaning import group_placed
 from dailyseries.operators.consolidate import case_days
+from dailyseries.operators.matching import nearest_codes
 from dailyseries.schemas import CANONICAL_DOSE_LABELS
 
 def _zero() -> Column:
@@ -109,6 +110,16 @@ def unmatched_unit_codes(case_raw: DataFrame, dose_raw: DataFrame, units: DataFr
         .select("feed", "unit_code", "lines")
 
 
+def suggested_unit_codes(case_raw: DataFrame, dose_raw: DataFrame, units: DataFrame, errors: int = 2) -> DataFrame:
+    """Feed unit codes that match no registered unit, each with the registered code it was probably meant to be.
+
+    ``nearest`` and ``distance`` are NULL where no registered code lies within ``errors`` typing errors.
+    """
+    unmatched = unmatched_unit_codes(case_raw, dose_raw, units)
+    return unmatched.join(nearest_codes(unmatched, units, errors=errors), ["unit_code"], "left").select(
+        "feed", "unit_code", "lines", "nearest", "distance")
+
+
 def units_without_reports(case_raw: DataFrame, dose_raw: DataFrame, units: DataFrame) -> DataFrame:
     """Registered units whose code occurs in neither raw feed."""
     seen = feed_unit_codes(case_raw, dose_raw).select("unit_code")

@@ -21,6 +21,9 @@ from dailyseries.llm.words import text_encoder, text_slices, vocabulary
 from dailyseries.session import computed_once
 from dailyseries.sources.tables import read_table
 
+# Bytes of text encoded at once: their ids are held three times, as numbers, pieces and output.
+TEXT_SLICE = 4 << 20
+
 
 class OpenRooms:
     """A segment tree over the free room of open sequences: each node tells whether any below it is open."""
@@ -118,7 +121,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
     gives one piece with the end id; other columns of ``documents`` are left out.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, TEXT_SLICE):
             ids, bounds = text_encoder(tokenizer_path).encode(texts)
             out = []
             for doc_id, begin, end in zip(rows.column(0).to_pylist(), bounds[:-1], bounds[1:]):

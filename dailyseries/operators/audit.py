@@ -199,13 +199,17 @@ def late_rows_by_file(files: DataFrame, cases: DataFrame, doses: DataFrame, lag_
 
 
 def revised_dose_counts(files: DataFrame, doses: DataFrame) -> DataFrame:
-    """Unit, day and type keys whose per-file sums differ across files, with first and last sums."""
+    """Unit, day and type keys whose per-file sums differ across files, with first and last sums.
+
+    A file's lines are dealt to one task, which drops copies, sums them and adds the arrival without another shuffle.
+    """
     keys = ["unit_code", "day", "dose_type"]
-    keyed = doses.where(F.col("unit_code").isNotNull() & F.col("dose_type").isNotNull())
+    keyed = doses.where(F.col("unit_code").isNotNull() & F.col("dose_type").isNotNull()).repartition("file_id")
     lines = keyed.dropDuplicates(["file_id", "line_no"]).where(F.col("day").isNotNull())
     per_file = lines.groupBy(*keys, "file_id").agg(F.sum("doses").alias("doses"))
     arrival = F.struct("received_at", "file_id")
-    ordered = per_file.join(files.select("file_id", "received_at"), ["file_id"])
+    # Few files repeat a key, so plain rows are dealt out instead of half-finished aggregates, which are larger.
+    ordered = per_file.join(files.select("file_id", "received_at"), ["file_id"]).repartition(*keys)
     per_key = ordered.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("files"), F.min("doses").alias("_lo"), F.max("doses").alias("_hi"),
         F.min_by("doses", arrival).alias("first_doses"), F.max_by("doses", arrival).alias("last_doses"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dailyseries.operators import cleaning, consolidate
+from dailyseries.plans import audits, daily, jobs, merge
+from dailyseries.session import stored_once
 from dailyseries.sources import tables
 
 
@@ -40,3 +42,39 @@ def test_jobs_stay_in_the_jvm(spark, sf_tiny):
     for job in jobs:
         plan = _plan(job(spark, sf_tiny))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def _shuffles(df) -> int:
+    """Shuffles by key in the plan, with joins that deal out both sides."""
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    return plan.count("Exchange hashpartitioning")
+
+
+def test_monthly_types_need_one_shuffle(spark, sf_tiny):
+    assert _shuffles(daily.monthly_view(spark, sf_tiny)) == 1
+
+
+def test_lines_of_a_file_are_dealt_out_once(spark, sf_tiny):
+    # The lines by file, the manifest, and the sums by key.
+    assert _shuffles(audits.revised_dose_counts(spark, sf_tiny)) == 3
+    current = merge.current_doses(tables.feed_files(spark, sf_tiny), daily.cleaned_doses(spark, sf_tiny))
+    assert _shuffles(current) == 3
+
+
+def test_tables_with_other_repeats_differ(spark):
+    once = spark.createDataFrame([("a", 1), ("b", None)], "k string, v int")
+    assert jobs.same_rows(once, once.orderBy("k", ascending=False))
+    assert not jobs.same_rows(once, once.union(once.limit(1)))
+
+
+def test_stored_results_keep_rows_and_types(spark):
+    df = spark.createDataFrame([("a", [("x", 1)]), (None, None)], "k string, v array<struct<t:string,n:bigint>>")
+    kept = stored_once(df)
+    assert kept.schema == df.schema and len(kept.inputFiles()) > 0
+    assert sorted(map(str, kept.collect())) == sorted(map(str, df.collect()))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from dailyseries.operators import cleaning, consolidate
-from dailyseries.plans import audits, daily, jobs, merge
+from dailyseries.plans import audits, daily, jobs, merge, regions
 from dailyseries.session import stored_once
 from dailyseries.sources import tables
 
@@ -60,6 +62,12 @@ def test_monthly_types_need_one_shuffle(spark, sf_tiny):
     assert _shuffles(daily.monthly_view(spark, sf_tiny)) == 1
 
 
+def test_states_are_matched_to_months_not_days(spark, sf_tiny):
+    plan = regions.monthly_by_state(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join"):]
+    assert re.search(r"Aggregate \[unit_code#\d+, month#\d+, dose_type#\d+\]", joined)
+
+
 def test_lines_of_a_file_are_dealt_out_once(spark, sf_tiny):
     # The lines by file, the manifest, and the sums by key.
     assert _shuffles(audits.revised_dose_counts(spark, sf_tiny)) == 3

@@ -68,6 +68,11 @@ def test_states_are_matched_to_months_not_days(spark, sf_tiny):
     assert re.search(r"Aggregate \[unit_code#\d+, month#\d+, dose_type#\d+\]", joined)
 
 
+def test_days_are_parsed_without_timestamps(spark, sf_tiny):
+    for clean in (daily.cleaned_cases, daily.cleaned_doses):
+        assert "timestamp" not in _plan(clean(spark, sf_tiny))
+
+
 def test_lines_of_a_file_are_dealt_out_once(spark, sf_tiny):
     # The lines by file, the manifest, and the sums by key.
     assert _shuffles(audits.revised_dose_counts(spark, sf_tiny)) == 3
